@@ -8,10 +8,12 @@ from collections import Counter
 
 
 def _norm(v, digits):
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, digits)
+        return float(f"{round(v, digits):.{digits + 4}g}")
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dict):
@@ -22,7 +24,7 @@ def _norm(v, digits):
 
 
 def spark_rows(df, digits=6):
-    return Counter(tuple(_norm(v, digits) for v in row) for row in df.collect())
+    return Counter(tuple(_norm(v, digits) for v in tuple(row)) for row in df.collect())
 
 
 def duck_rows(con, sql, digits=6):
