@@ -10,12 +10,12 @@ the statements rewrite those two letters first.
 from __future__ import annotations
 
 # White-space runs as Python's str.split() sees them (RE2 syntax).
-_WS = r"[\t-\r\x{1C}-\x{1F}\x{85}\p{Z}]+"
-_NON_WORD = r"[^\p{L}\p{N}_]+"
-_NON_ASCII_WORD = r"[^a-z0-9_\t-\r ]"
+WS_SQL = r"[\t-\r\x{1C}-\x{1F}\x{85}\p{Z}]+"
+NON_WORD_SQL = r"[^\p{L}\p{N}_]+"
+NON_ASCII_WORD_SQL = r"[^a-z0-9_\t-\r ]"
 
 
-def _lower(x: str) -> str:
+def lower_sql(x: str) -> str:
     """Full Unicode lower-casing as Java and Python do it."""
     dotted = f"replace({x}, chr(304), 'i' || chr(775))"
     final_sigma = (
@@ -25,12 +25,12 @@ def _lower(x: str) -> str:
     return f"lower({final_sigma})"
 
 
-def _unicode_clean(x: str) -> str:
-    return f"trim(regexp_replace({_lower(x)}, '{_NON_WORD}', ' ', 'g'), ' ')"
+def unicode_clean_sql(x: str) -> str:
+    return f"trim(regexp_replace({lower_sql(x)}, '{NON_WORD_SQL}', ' ', 'g'), ' ')"
 
 
-def _ascii_clean(x: str) -> str:
-    return f"trim(regexp_replace({_lower(x)}, '{_NON_ASCII_WORD}', '', 'g'), ' ')"
+def ascii_clean_sql(x: str) -> str:
+    return f"trim(regexp_replace({lower_sql(x)}, '{NON_ASCII_WORD_SQL}', '', 'g'), ' ')"
 
 
 CURRENT_LINES = """
@@ -44,7 +44,7 @@ _WS_PIECES = f"""
 ws_pieces AS (
   SELECT file_id, line_no, ingested_at, piece
   FROM (SELECT file_id, line_no, ingested_at,
-               unnest(regexp_split_to_array(value, '{_WS}')) AS piece
+               unnest(regexp_split_to_array(value, '{WS_SQL}')) AS piece
         FROM cur WHERE value IS NOT NULL)
   WHERE piece <> ''
 )"""
@@ -57,12 +57,12 @@ space_pieces AS (
 
 UNICODE_TOKENS = f"""WITH {CURRENT_LINES}, {_WS_PIECES},
 tokens AS (
-  SELECT file_id, line_no, ingested_at, {_unicode_clean('piece')} AS word FROM ws_pieces
+  SELECT file_id, line_no, ingested_at, {unicode_clean_sql('piece')} AS word FROM ws_pieces
 )"""
 
 ASCII_TOKENS = f"""WITH {CURRENT_LINES}, {_SPACE_PIECES},
 tokens AS (
-  SELECT file_id, line_no, ingested_at, {_ascii_clean('piece')} AS word FROM space_pieces
+  SELECT file_id, line_no, ingested_at, {ascii_clean_sql('piece')} AS word FROM space_pieces
 )"""
 
 WORD_COUNT_UNICODE_SQL = f"""{UNICODE_TOKENS}
@@ -72,7 +72,7 @@ WORD_COUNT_ASCII_SQL = f"""{ASCII_TOKENS}
 SELECT word, count(*) AS count FROM tokens WHERE word <> '' GROUP BY word"""
 
 WORD_COUNT_LOWER_SQL = f"""WITH {CURRENT_LINES}, {_WS_PIECES}
-SELECT {_lower('piece')} AS word, count(*) AS count FROM ws_pieces GROUP BY 1"""
+SELECT {lower_sql('piece')} AS word, count(*) AS count FROM ws_pieces GROUP BY 1"""
 
 WORD_COUNT_VERBATIM_SQL = f"""WITH {CURRENT_LINES}, {_WS_PIECES}
 SELECT piece AS word, count(*) AS count FROM ws_pieces GROUP BY 1"""
@@ -87,14 +87,14 @@ FROM counts ORDER BY count DESC, word LIMIT 10"""
 
 FIRST_TOKEN_COUNT_SQL = f"""WITH {CURRENT_LINES},
 firsts AS (
-  SELECT list_filter(regexp_split_to_array(value, '{_WS}'), lambda p: p <> '')[1] AS word
+  SELECT list_filter(regexp_split_to_array(value, '{WS_SQL}'), lambda p: p <> '')[1] AS word
   FROM cur WHERE value IS NOT NULL
 )
 SELECT word, count(*) AS count FROM firsts WHERE word IS NOT NULL GROUP BY word"""
 
 NORMALIZE_TEXT_SQL = f"""WITH {CURRENT_LINES}
-SELECT file_id, line_no, {_unicode_clean('value')} AS text,
-       CAST(length({_unicode_clean('value')}) AS INTEGER) AS n_chars
+SELECT file_id, line_no, {unicode_clean_sql('value')} AS text,
+       CAST(length({unicode_clean_sql('value')}) AS INTEGER) AS n_chars
 FROM cur"""
 
 
@@ -108,8 +108,8 @@ SELECT
   (SELECT count(DISTINCT word) FROM toks WHERE word <> '') AS distinct_words"""
 
 
-STAGE_COUNTS_UNICODE_SQL = _stage_counts(_WS_PIECES, "ws_pieces", _unicode_clean("piece"))
-STAGE_COUNTS_ASCII_SQL = _stage_counts(_SPACE_PIECES, "space_pieces", _ascii_clean("piece"))
+STAGE_COUNTS_UNICODE_SQL = _stage_counts(_WS_PIECES, "ws_pieces", unicode_clean_sql("piece"))
+STAGE_COUNTS_ASCII_SQL = _stage_counts(_SPACE_PIECES, "space_pieces", ascii_clean_sql("piece"))
 
 FILE_STAGE_COUNTS_SQL = f"""{UNICODE_TOKENS},
 l AS (SELECT file_id, count(*) AS lines FROM cur WHERE value IS NOT NULL GROUP BY file_id),
@@ -133,8 +133,8 @@ SELECT file_id, line_no, CAST(generate_subscripts(ws, 1) - 1 AS INTEGER) AS pos,
 FROM toks"""
 
 
-TOKENS_UNICODE_SQL = _token_table(f"regexp_split_to_array(value, '{_WS}')", _unicode_clean)
-TOKENS_ASCII_SQL = _token_table("string_split(value, ' ')", _ascii_clean)
+TOKENS_UNICODE_SQL = _token_table(f"regexp_split_to_array(value, '{WS_SQL}')", unicode_clean_sql)
+TOKENS_ASCII_SQL = _token_table("string_split(value, ' ')", ascii_clean_sql)
 
 
 def _summary(tokens_cte: str, name: str) -> str:
@@ -144,15 +144,15 @@ FROM (SELECT word, count(*) AS count FROM {tokens_cte} WHERE word <> '' GROUP BY
 
 
 CORPUS_SUMMARY_SQL = f"""WITH {CURRENT_LINES}, {_WS_PIECES}, {_SPACE_PIECES},
-u AS (SELECT {_unicode_clean('piece')} AS word FROM ws_pieces),
-a AS (SELECT {_ascii_clean('piece')} AS word FROM space_pieces)
+u AS (SELECT {unicode_clean_sql('piece')} AS word FROM ws_pieces),
+a AS (SELECT {ascii_clean_sql('piece')} AS word FROM space_pieces)
 {_summary('u', 'unicode')}
 UNION ALL
 {_summary('a', 'ascii')}"""
 
 PROFILE_DIFF_SQL = f"""WITH {CURRENT_LINES}, {_WS_PIECES}, {_SPACE_PIECES},
-u AS (SELECT {_unicode_clean('piece')} AS word, count(*) AS n FROM ws_pieces GROUP BY 1),
-a AS (SELECT {_ascii_clean('piece')} AS word, count(*) AS n FROM space_pieces GROUP BY 1)
+u AS (SELECT {unicode_clean_sql('piece')} AS word, count(*) AS n FROM ws_pieces GROUP BY 1),
+a AS (SELECT {ascii_clean_sql('piece')} AS word, count(*) AS n FROM space_pieces GROUP BY 1)
 SELECT word, coalesce(u.n, 0) AS left_count, coalesce(a.n, 0) AS right_count,
        coalesce(u.n, 0) - coalesce(a.n, 0) AS delta
 FROM (SELECT * FROM u WHERE word <> '') u
