@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.functions.tokenize import unicode_clean
+from wordloom.functions.tokenize import NON_ASCII_WORD, unicode_clean
 from wordloom.operators import frequency as fq
 from wordloom.operators.lines import current_lines, text_lines
 from wordloom.sources.tables import read_table
@@ -49,6 +49,31 @@ def word_count_space(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _counts(spark, tables_dir, "space")
 
 
+# Word count under the ascii profile as one Spark SQL statement over the lines
+# relation. Patterns are bound as named parameters, so their backslashes reach
+# the regex engine unchanged. Raw pieces are counted before they are cleaned.
+ASCII_WORD_COUNT_QUERY = """
+WITH pieces AS (SELECT explode(split(value, ' ')) AS piece FROM {lines}),
+raw AS (SELECT piece, count(*) AS n FROM pieces GROUP BY piece),
+cleaned AS (
+  SELECT explode(array_remove(array(trim(regexp_replace(lower(piece), :non_ascii, ''))), ''))
+           AS word,
+         n
+  FROM raw
+)
+SELECT word, sum(n) AS count FROM cleaned GROUP BY word
+"""
+
+
+def word_count_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ascii word count as a single SQL statement over the current lines."""
+    return spark.sql(
+        ASCII_WORD_COUNT_QUERY,
+        args={"non_ascii": NON_ASCII_WORD},
+        lines=corpus(spark, tables_dir),
+    )
+
+
 def top_words(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ten most frequent unicode words, ranked."""
     return fq.top_words(_counts(spark, tables_dir, "unicode"), k)

@@ -71,6 +71,8 @@ SELECT word, count(*) AS count FROM tokens WHERE word <> '' GROUP BY word"""
 WORD_COUNT_ASCII_SQL = f"""{ASCII_TOKENS}
 SELECT word, count(*) AS count FROM tokens WHERE word <> '' GROUP BY word"""
 
+WORD_COUNT_SQL_SQL = WORD_COUNT_ASCII_SQL
+
 WORD_COUNT_LOWER_SQL = f"""WITH {CURRENT_LINES}, {_WS_PIECES}
 SELECT {lower_sql('piece')} AS word, count(*) AS count FROM ws_pieces GROUP BY 1"""
 
