@@ -29,14 +29,20 @@ def map_column(
     df: DataFrame, column: str, func: Callable[[pd.Series], pd.Series], return_type: str
 ) -> Column:
     """Column of ``func`` applied to ``column`` in Arrow batches."""
-    udf = F.pandas_udf(func, return_type)
-    return udf(F.col(column))
+
+    def scalar(values: pd.Series) -> pd.Series:
+        return func(values)
+
+    return F.pandas_udf(scalar, return_type)(F.col(column))
 
 
 def filter_rows(df: DataFrame, column: str, predicate: Callable[[pd.Series], pd.Series]) -> DataFrame:
     """Rows of ``df`` whose ``column`` satisfies a vectorised boolean predicate."""
-    keep = F.pandas_udf(lambda s: predicate(s).fillna(False).astype(bool), "boolean")
-    return df.where(keep(F.col(column)))
+
+    def keep(values: pd.Series) -> pd.Series:
+        return predicate(values).fillna(False).astype(bool)
+
+    return df.where(F.pandas_udf(keep, "boolean")(F.col(column)))
 
 
 def map_rows(
@@ -69,7 +75,11 @@ def aggregate_groups(
     ``salt_buckets`` partial results per group are aggregated again. No task
     ever holds more than one salted slice of a group.
     """
-    agg = F.pandas_udf(func, "double")
+
+    def reduce(values: pd.Series) -> float:
+        return func(values)
+
+    agg = F.pandas_udf(reduce, "double")
     salt_on = [F.col(salt_key)] if salt_key else [F.col(c) for c in df.columns]
     salted = df.withColumn("_salt", F.pmod(F.xxhash64(*salt_on), F.lit(salt_buckets)))
     partial = salted.groupBy(by, "_salt").agg(agg(F.col(column)).alias("_part"))
