@@ -25,7 +25,7 @@ RECOMMEND_SPEEDUP = 1.2
 
 def clean_runs(log: DataFrame) -> DataFrame:
     """Collapse copies of a timing row and normalise the variant name."""
-    return log.dropDuplicates(["timing_id"]).withColumn(
+    return log.repartition("timing_id").dropDuplicates(["timing_id"]).withColumn(
         "variant", F.lower(F.trim(F.col("variant")))
     )
 

@@ -32,7 +32,7 @@ def exact_mean(column: str) -> Column:
 def unique_rows(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """Collapse rows that share ``key`` (such rows are copies) to one."""
     keys = [key] if isinstance(key, str) else list(key)
-    return df.dropDuplicates(keys)
+    return df.repartition(*keys).dropDuplicates(keys)
 
 
 def group_summary(

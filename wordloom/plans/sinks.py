@@ -1,7 +1,9 @@
 """Export jobs: frequency CSV and listings, format round trips, corpus text files.
 
 Each job writes below a fresh folder of the cluster's shared folder (or a
-folder the caller names) and returns what it wrote, scanned back lazily.
+folder the caller names) and returns what it wrote, scanned back lazily. A
+frequency table that feeds more than one output is checkpointed once rather
+than recomputed from the corpus for each.
 """
 
 from __future__ import annotations
@@ -45,8 +47,9 @@ def ascii_word_count_export(
     out = _out(spark, "ascii_word_count_export", out_dir)
     counts = fq.word_count(corpus(spark, tables_dir), profile_name="ascii")
     files.write_csv(fq.by_frequency(counts), f"{out}/counts")
-    export_report(counts).write.mode("overwrite").json(f"{out}/report")
-    return fq.by_frequency(files.read_csv(spark, f"{out}/counts", FREQUENCY_SCHEMA))
+    written = files.read_csv(spark, f"{out}/counts", FREQUENCY_SCHEMA)
+    export_report(written).write.mode("overwrite").json(f"{out}/report")
+    return fq.by_frequency(written)
 
 
 def unicode_word_count_listing(
@@ -59,7 +62,7 @@ def unicode_word_count_listing(
     Returns the frequency table in listing order.
     """
     out = _out(spark, "unicode_word_count_listing", out_dir)
-    counts = fq.word_count(corpus(spark, tables_dir), profile_name="unicode")
+    counts = fq.word_count(corpus(spark, tables_dir), profile_name="unicode").checkpoint()
     vocabulary = counts.agg(F.count(F.lit(1))).scalar()
     files.write_listing(files.listing_rows(counts, vocabulary), f"{out}/listing")
     export_report(counts).write.mode("overwrite").json(f"{out}/report")
@@ -71,7 +74,7 @@ def frequency_listing(
 ) -> DataFrame:
     """The top 50 unicode words as a listing file, scanned back as ``line_no, line``."""
     out = _out(spark, "frequency_listing", out_dir)
-    counts = fq.word_count(corpus(spark, tables_dir), profile_name="unicode")
+    counts = fq.word_count(corpus(spark, tables_dir), profile_name="unicode").checkpoint()
     vocabulary = counts.agg(F.count(F.lit(1))).scalar()
     top = fq.top_words(counts, k).select("word", "count")
     files.write_listing(files.listing_rows(top, vocabulary), f"{out}/listing", single_file=True)
