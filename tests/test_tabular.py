@@ -68,7 +68,9 @@ def test_aggregate_groups_handles_a_hot_group(spark):
         F.when(F.col("id") % 10 == 0, "cold").otherwise("hot").alias("k"),
         F.col("id").cast("double").alias("v"),
     )
-    out = custom.aggregate_groups(df, "k", "v", lambda s: float(s.sum()), salt_key="v")
+    out = custom.aggregate_groups(
+        df, "k", "v", lambda s: float(s.sum()), salt_key="v", rows_per_slice=1000
+    )
     got = {r.k: r.result for r in out.collect()}
     assert got["hot"] + got["cold"] == pytest.approx(sum(range(50_000)))
     assert got["cold"] == pytest.approx(sum(range(0, 50_000, 10)))

@@ -8,7 +8,8 @@ rows, and none of them gathers a group into one task:
 * :func:`map_rows`        - DataFrame batches -> DataFrame batches.
 * :func:`filter_rows`     - keep rows where a Series -> bool function holds.
 * :func:`aggregate_groups`- a decomposable Series -> scalar aggregate per
-  group, applied to salted sub-groups first and to their results second.
+  group, applied to size-bounded slices of each group first and to their
+  results second.
 * :func:`fold_by_key`     - a fold with a zero value, an add step and a merge
   step: partial states per partition, merged per key.
 
@@ -24,6 +25,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordloom.operators.joins import broadcast_if_small
+
+# Most rows one call of a user aggregate receives.
+ROWS_PER_SLICE = 1_000_000
+
 
 def map_column(
     df: DataFrame, column: str, func: Callable[[pd.Series], pd.Series], return_type: str
@@ -63,25 +69,31 @@ def aggregate_groups(
     column: str,
     func: Callable[[pd.Series], float],
     result: str = "result",
-    salt_buckets: int = 64,
+    rows_per_slice: int = ROWS_PER_SLICE,
     salt_key: str | None = None,
 ) -> DataFrame:
     """A user aggregate ``func`` (Series -> float) per group, skew-safe.
 
     ``func`` must be decomposable: applying it to the results of sub-groups
-    gives the result of the whole group (sums, maxima, counts...). Rows are
-    first aggregated per ``(by, salt)``, salt being a hash of ``salt_key`` (or
-    of every column) into ``salt_buckets`` buckets, then the at most
-    ``salt_buckets`` partial results per group are aggregated again. No task
-    ever holds more than one salted slice of a group.
+    gives the result of the whole group (sums, maxima, counts...). Group sizes
+    are counted first (a cheap partial aggregate); a group of ``n`` rows is cut
+    into ``ceil(n / rows_per_slice)`` slices by a hash of ``salt_key`` (or of
+    every column), ``func`` runs once per slice, then once more over the slice
+    results of each group. No call ever sees more than about
+    ``rows_per_slice`` rows, however large one group is.
     """
 
     def reduce(values: pd.Series) -> float:
         return func(values)
 
     agg = F.pandas_udf(reduce, "double")
+    sizes = df.groupBy(by).agg(F.count(F.lit(1)).alias("_n")).select(
+        F.col(by).alias("_group"),
+        F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_slice))).alias("_slices"),
+    )
+    sized = df.join(broadcast_if_small(sizes), F.col(by).eqNullSafe(F.col("_group")))
     salt_on = [F.col(salt_key)] if salt_key else [F.col(c) for c in df.columns]
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*salt_on), F.lit(salt_buckets)))
+    salted = sized.withColumn("_salt", F.pmod(F.xxhash64(*salt_on), F.col("_slices")))
     partial = salted.groupBy(by, "_salt").agg(agg(F.col(column)).alias("_part"))
     return partial.groupBy(by).agg(agg(F.col("_part")).alias(result))
 

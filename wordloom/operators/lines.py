@@ -5,12 +5,14 @@ delivered again, at the same or a later ``ingested_at``, sometimes with an
 edited ``value``. Every corpus query works on the *current* lines, i.e. the
 row with the latest ``ingested_at`` per line (rows tied on it are identical).
 
-The collapse is one hash shuffle on ``(file_id, line_no)`` followed by a
-sort-based aggregate inside each task (the latest version is a string, which
-hash aggregation cannot buffer). That key is never
-skewed (a hot file spreads over its line numbers), and the shuffle also spreads
-input that arrives in a few large row groups over all tasks, so tokenizing
-after it uses the whole cluster.
+The collapse is one aggregation on ``(file_id, line_no)``. Its partial step
+runs map-side, before the shuffle, so copies of one line collapse where they
+are read: even a line delivered millions of times (a hot group of copies)
+ships one row per map task. The latest version is a string, which hash
+aggregation cannot buffer, so both steps are sort-based. The key is otherwise
+never skewed (a hot file spreads over its line numbers), and the shuffle also
+spreads input that arrives in a few large row groups over all tasks, so
+tokenizing after it uses the whole cluster.
 """
 
 from __future__ import annotations
@@ -32,9 +34,7 @@ def current_lines(corpus_lines: DataFrame, with_copies: bool = False) -> DataFra
     aggs = [latest]
     if with_copies:
         aggs.append(F.count(F.lit(1)).alias("n_copies"))
-    # Hash-partitioning on the line key first lets the aggregate run without a
-    # map-side sort of the text: one shuffle, then one sort per task.
-    out = corpus_lines.repartition(*LINE_KEY).groupBy(*LINE_KEY).agg(*aggs)
+    out = corpus_lines.groupBy(*LINE_KEY).agg(*aggs)
     cols = [
         "file_id",
         "line_no",

@@ -24,8 +24,8 @@ RECOMMEND_SPEEDUP = 1.2
 
 
 def clean_runs(log: DataFrame) -> DataFrame:
-    """Collapse copies of a timing row and normalise the variant name."""
-    return log.repartition("timing_id").dropDuplicates(["timing_id"]).withColumn(
+    """Collapse copies of a timing row (identical rows) and normalise the variant name."""
+    return log.distinct().withColumn(
         "variant", F.lower(F.trim(F.col("variant")))
     )
 

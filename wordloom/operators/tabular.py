@@ -29,10 +29,15 @@ def exact_mean(column: str) -> Column:
     return F.try_divide(total, F.count(column).cast("double"))
 
 
-def unique_rows(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """Collapse rows that share ``key`` (such rows are copies) to one."""
-    keys = [key] if isinstance(key, str) else list(key)
-    return df.repartition(*keys).dropDuplicates(keys)
+def unique_rows(df: DataFrame) -> DataFrame:
+    """Collapse delivered copies (rows equal in every column) to one.
+
+    For tables whose rows sharing a key are identical copies this equals a
+    collapse by key, but it is a hash aggregation over all columns with a
+    map-side partial step: copies collapse before the shuffle, with no sort,
+    however many copies one key has.
+    """
+    return df.distinct()
 
 
 def group_summary(

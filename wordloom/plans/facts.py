@@ -21,7 +21,7 @@ AMOUNT_THRESHOLD = 1000.0
 
 def facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact rows with delivered copies collapsed to one per ``fact_id``."""
-    return tabular.unique_rows(read_table(spark, tables_dir, "category_facts"), "fact_id")
+    return tabular.unique_rows(read_table(spark, tables_dir, "category_facts"))
 
 
 def threshold_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def threshold_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     raw = read_table(spark, tables_dir, "category_facts")
     above = raw.where(F.col("amount") > AMOUNT_THRESHOLD)
-    return tabular.unique_rows(above, "fact_id").select(
+    return tabular.unique_rows(above).select(
         "fact_id", "category", "amount", "quantity", "recorded_at"
     )
 
