@@ -10,6 +10,7 @@ import os
 from pyspark.sql import functions as F
 
 from wordloom.plans import corpus, exports, sinks
+from wordloom.plans import files as file_jobs
 from wordloom.sources import csv_records, files
 from wordloom.sources.tables import fresh_output_dir, read_table
 
@@ -149,3 +150,15 @@ def test_typed_records_reasons(spark):
         (8, "bad_count"),
     }
     assert quarantine.where(F.col("export_id") == 2).first().reason == "bad_count"
+
+
+def test_registry_merged_in_batches_equals_one_batch(spark, odd):
+    root = fresh_output_dir(spark, "test_registry")
+    registrations = read_table(spark, odd, "corpus_files")
+    early = registrations.where(F.col("created_at") < "2026-03-15")
+    late = registrations.where(F.col("created_at") >= "2026-03-15")
+    file_jobs.upsert_registry_batch(spark, root, early)
+    merged = file_jobs.upsert_registry_batch(spark, root, late)
+    once = file_jobs.upsert_file_registry(spark, odd)
+    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, once.collect()))
+    assert merged.count() == merged.select("path").distinct().count()

@@ -12,6 +12,7 @@ what it wrote before, so a restarted stream neither loses nor doubles rows):
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -19,6 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+_VERSION = re.compile(r"/v=(\d+)/")
+
+
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
@@ -34,13 +38,19 @@ class Snapshots:
         self.root = root
 
     def latest_version(self, below: int | None = None) -> int:
-        """Highest version (at most ``below`` if given); 0 when there is none."""
+        """Highest version (at most ``below`` if given); 0 when there is none.
+
+        Versions come from the file listing of the table, not from its data.
+        """
         stored = _read_or_none(self.spark, self.root)
         if stored is None:
             return 0
+        versions = {
+            int(m.group(1)) for m in map(_VERSION.search, stored.inputFiles()) if m is not None
+        }
         if below is not None:
-            stored = stored.where(F.col("v") <= below)
-        return stored.agg(F.max("v")).first()[0] or 0
+            versions = {v for v in versions if v <= below}
+        return max(versions, default=0)
 
     def read(self, version: int) -> DataFrame:
         return self.spark.read.parquet(self.root).where(F.col("v") == version).drop("v")
