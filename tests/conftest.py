@@ -19,6 +19,7 @@ TABLES = (
     "category_dim",
     "vocab_lists",
     "word_weights",
+    "documents",
 )
 
 

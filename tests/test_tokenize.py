@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from wordloom.functions.tokenize import first_token, split_lines, tokens, unicode_clean
 from wordloom.operators import frequency as fq
-from wordloom.plans import corpus
+from wordloom.plans import corpus, documents
 
 # (line, unicode tokens, ascii tokens, lower tokens)
 EDGE_LINES = [
@@ -132,3 +134,11 @@ def test_top_k_is_prefix_of_full_order(spark, sf001):
     full = [(r.word, r["count"]) for r in fq.by_frequency(counts).limit(25).collect()]
     top = [(r.word, r["count"]) for r in fq.top_words(counts, 25).collect()]
     assert top == full
+
+
+def test_document_texts_split_into_lines_first(spark):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    stages = documents.document_stage_counts(spark, tables).first()
+    assert (stages.lines, stages.clean_tokens, stages.distinct_words) == (1829, 78356, 22669)
+    top = fq.top_words(documents.document_word_count(spark, tables), 3).collect()
+    assert [(r.word, r["count"]) for r in top] == [("the", 3237), ("of", 1827), ("and", 1344)]
