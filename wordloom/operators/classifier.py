@@ -50,7 +50,7 @@ def pipeline(seed: int = 42) -> Pipeline:
             HashingTF(inputCol="tokens", outputCol="tf", numFeatures=NUM_FEATURES),
             IDF(inputCol="tf", outputCol="features"),
             LogisticRegression(
-                featuresCol="features", labelCol="label", maxIter=100, regParam=0.01,
+                featuresCol="features", labelCol="label", maxIter=20, regParam=0.05,
                 elasticNetParam=0.0, standardization=False,
             ),
         ]
@@ -58,7 +58,11 @@ def pipeline(seed: int = 42) -> Pipeline:
 
 
 def train(lines: DataFrame, labels: DataFrame, seed: int = 42) -> PipelineModel:
-    """Fit on labelled current lines that are not held out."""
+    """Fit on labelled current lines that are not held out.
+
+    ``lines`` may be any superset of the labelled lines (only labelled ones
+    are used), so callers can pass just the lines that carry a label.
+    """
     labelled = lines.join(latest_labels(labels), ["file_id", "line_no"])
     training = labelled.where(~is_held_out()).select(
         "value", F.col("sentiment").cast("double").alias("label")
