@@ -14,6 +14,7 @@ from wordloom.plans import files as file_jobs
 from wordloom.sources import csv_records, files
 from wordloom.sources.tables import fresh_output_dir, read_table
 
+# Words made up for the test: white space, quotes, commas and the empty word.
 AWKWARD_WORDS = ["\ta", "", 'x,"y', "b ", " lead", "tab\tin", "¿qué?", "line sep", "NULL"]
 
 

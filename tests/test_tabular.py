@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wordloom.operators import custom, runs, tabular
 
+# Timings made up for the test:
 # (baseline, candidate, speedup, improvement_pct, faster, band, recommended)
 RULES = [
     (4, 2, 2.0, 50.0, "candidate", "significant", "candidate"),
@@ -43,6 +44,7 @@ def test_comparison_rules(spark):
 
 
 def test_fold_by_key_with_null_keys_and_many_partitions(spark):
+    # Rows made up for the test, with a null key.
     rows = [("a", 1.0), ("a", 3.0), (None, 2.0), ("b", 5.0), (None, 7.0)] * 20
     df = spark.createDataFrame(rows, "category string, quantity double").repartition(5)
 

@@ -11,6 +11,7 @@ from wordloom.functions.tokenize import first_token, split_lines, tokens, unicod
 from wordloom.operators import frequency as fq
 from wordloom.plans import corpus, documents
 
+# Lines made up for the test, one per tokenizer edge case:
 # (line, unicode tokens, ascii tokens, lower tokens)
 EDGE_LINES = [
     ("Sol, sol. SOL!", ["sol", "sol", "sol"], ["sol", "sol", "sol"], ["sol,", "sol.", "sol!"]),
@@ -82,6 +83,7 @@ def test_split_lines_on_any_terminator(spark):
     assert df.select(split_lines("text")).first()[0] == ["a", "", "b", "c"]
 
 
+# Lines made up for the test.
 STAGE_LINES = ["b a", "", "A  b !"]
 
 
