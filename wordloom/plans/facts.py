@@ -133,19 +133,31 @@ def standardize(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 _FACTS = "facts AS (SELECT DISTINCT * FROM category_facts)"
 
+
+def _sum_sql(x: str) -> str:
+    """Order-independent sum, as the jobs compute it."""
+    return f"CAST(sum(CAST({x} AS DECIMAL(38,6))) AS DOUBLE)"
+
+
+def _avg_sql(x: str) -> str:
+    return f"{_sum_sql(x)} / count({x})"
+
+
 THRESHOLD_FILTER_SQL = f"""WITH {_FACTS}
 SELECT fact_id, category, amount, quantity, recorded_at FROM facts WHERE amount > 1000"""
 
 GROUP_SUMMARY_SQL = f"""WITH {_FACTS}
-SELECT category, count(*) AS facts, sum(amount) AS sum_amount, avg(quantity) AS avg_quantity
+SELECT category, count(*) AS facts, {_sum_sql('amount')} AS sum_amount,
+       {_avg_sql('quantity')} AS avg_quantity
 FROM facts GROUP BY category"""
 
 GROUP_HAVING_SQL = f"""WITH {_FACTS}
-SELECT category, avg(amount) AS avg_amount, sum(quantity) AS sum_quantity
-FROM facts GROUP BY category HAVING avg(amount) > 1000"""
+SELECT category, {_avg_sql('amount')} AS avg_amount, {_sum_sql('quantity')} AS sum_quantity
+FROM facts GROUP BY category HAVING {_avg_sql('amount')} > 1000"""
 
 JOIN_SUMMARY_SQL = f"""WITH {_FACTS}
-SELECT d.family, count(*) AS facts, sum(f.amount) AS sum_amount, avg(f.quantity) AS avg_quantity
+SELECT d.family, count(*) AS facts, {_sum_sql('f.amount')} AS sum_amount,
+       {_avg_sql('f.quantity')} AS avg_quantity
 FROM facts f JOIN category_dim d ON f.category = d.category GROUP BY d.family"""
 
 SCALAR_UDF_SQL = f"""WITH {_FACTS} SELECT fact_id, 2 * amount AS result FROM facts"""
@@ -161,7 +173,7 @@ SELECT category, count(*) AS n, sum(quantity) AS total, max(quantity) AS max_qua
 FROM facts WHERE quantity > 0 GROUP BY category"""
 
 STANDARDIZE_SQL = f"""WITH {_FACTS},
-s AS (SELECT avg(amount) AS m, stddev_samp(amount) AS s FROM facts)
+s AS (SELECT {_avg_sql('amount')} AS m, stddev_samp(amount) AS s FROM facts)
 SELECT fact_id, coalesce(amount, m) AS filled,
        CASE WHEN s IS NULL OR s = 0 THEN NULL ELSE (coalesce(amount, m) - m) / s END AS z
 FROM facts, s"""
