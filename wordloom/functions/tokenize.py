@@ -19,6 +19,7 @@ Profiles:
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -71,7 +72,7 @@ class Profile:
 
     name: str
     split_on_space: bool
-    clean: object  # Callable[[Column], Column] | None
+    clean: Callable[[Column], Column] | None
     keep_empty: bool
 
     def pieces(self, line: Column | str) -> Column:
@@ -95,14 +96,10 @@ class Profile:
         return cleaned if self.keep_empty else F.array_remove(cleaned, "")
 
 
-def _lower(piece: Column) -> Column:
-    return F.lower(piece)
-
-
 _PROFILES = {
     "unicode": Profile("unicode", False, unicode_clean, False),
     "ascii": Profile("ascii", True, ascii_clean, False),
-    "lower": Profile("lower", False, _lower, False),
+    "lower": Profile("lower", False, F.lower, False),
     "verbatim": Profile("verbatim", False, None, False),
     "space": Profile("space", True, None, True),
 }

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordloom.functions.tokenize import first_token, profile, split_whitespace
+from wordloom.functions.tokenize import first_token, profile
 
 
 def _keep_nonempty(word: Column) -> Column:
@@ -185,7 +185,6 @@ __all__ = [
     "corpus_summary",
     "diff_counts",
     "first_token_count",
-    "split_whitespace",
     "stage_counts",
     "token_table",
     "top_per_group",
