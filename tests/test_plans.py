@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from wordloom.cli import jobs
 from wordloom.plans import corpus, facts, files
 
 
@@ -38,3 +39,9 @@ def test_dimension_join_is_broadcast(spark, sf001, capsys):
 def test_language_counts_reduce_per_file_before_joining(spark, sf001, capsys):
     plan = _plan(files.word_count_by_lang(spark, sf001), capsys)
     assert "BroadcastHashJoin" in plan
+
+
+def test_every_job_is_reachable_by_name():
+    names = jobs()
+    assert {"top_words", "word_count_unicode", "streaming_word_count"} <= set(names)
+    assert all(callable(f) for f in names.values())

@@ -167,3 +167,28 @@ def top_words_per_file(spark: SparkSession, tables_dir: str, k: int = 10) -> Dat
     counts = fq.word_count(corpus(spark, tables_dir), by=["file_id"])
     top = fq.top_per_group(counts, ["file_id"], k, [F.desc("count"), F.asc("word")])
     return top.select("file_id", "rank", "word", "count")
+
+
+# Jobs of this module that take (spark, tables_dir).
+JOBS = (
+    "corpus_size",
+    "corpus_summary",
+    "file_stage_counts",
+    "first_token_count",
+    "normalize_text",
+    "profile_diff",
+    "stage_counts_ascii",
+    "stage_counts_unicode",
+    "tokens_ascii",
+    "tokens_unicode",
+    "top_words",
+    "top_words_per_file",
+    "word_count_ascii",
+    "word_count_by_day",
+    "word_count_by_file",
+    "word_count_lower",
+    "word_count_space",
+    "word_count_sql",
+    "word_count_unicode",
+    "word_count_verbatim",
+)

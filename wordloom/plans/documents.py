@@ -72,3 +72,11 @@ counts AS (SELECT lang, word, count(*) AS count FROM toks WHERE word <> '' GROUP
 SELECT lang, CAST(rank AS INTEGER) AS rank, word, count FROM (
   SELECT *, row_number() OVER (PARTITION BY lang ORDER BY count DESC, word) AS rank FROM counts)
 WHERE rank <= 10"""
+
+
+# Jobs of this module that take (spark, tables_dir).
+JOBS = (
+    "document_stage_counts",
+    "document_top_words_by_lang",
+    "document_word_count",
+)

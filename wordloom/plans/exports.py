@@ -104,3 +104,11 @@ SELECT export_id, line_no, word, CAST(count AS INTEGER) AS count FROM v"""
 MERGE_FREQUENCY_EXPORTS_SQL = f"""WITH {_VALID}
 SELECT word, CAST(sum(count) AS BIGINT) AS count, count(DISTINCT export_id) AS exports
 FROM v GROUP BY word"""
+
+
+# Jobs of this module that take (spark, tables_dir).
+JOBS = (
+    "csv_frequency_ingest",
+    "csv_untyped",
+    "merge_frequency_exports",
+)

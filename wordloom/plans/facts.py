@@ -177,3 +177,17 @@ s AS (SELECT {_avg_sql('amount')} AS m, stddev_samp(amount) AS s FROM facts)
 SELECT fact_id, coalesce(amount, m) AS filled,
        CASE WHEN s IS NULL OR s = 0 THEN NULL ELSE (coalesce(amount, m) - m) / s END AS z
 FROM facts, s"""
+
+
+# Jobs of this module that take (spark, tables_dir).
+JOBS = (
+    "custom_map",
+    "group_having",
+    "group_summary",
+    "grouped_udaf",
+    "join_summary",
+    "keyed_fold",
+    "scalar_udf",
+    "standardize",
+    "threshold_filter",
+)

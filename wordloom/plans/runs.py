@@ -75,3 +75,11 @@ SELECT run_id, workload,
          'faster_approach': CASE WHEN d < r THEN 'dataframe' ELSE 'rdd' END,
          'time_difference': abs(r - d)}} AS comparison
 FROM m WHERE r IS NOT NULL AND d IS NOT NULL"""
+
+
+# Jobs of this module that take (spark, tables_dir).
+JOBS = (
+    "run_comparison",
+    "run_record_json",
+    "run_summary",
+)

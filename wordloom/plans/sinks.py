@@ -150,3 +150,15 @@ UNION ALL SELECT line_no, line FROM body"""
 EXPORT_CORPUS_TEXT_SQL = f"""WITH {corpus_sql.CURRENT_LINES}
 SELECT file_id, row_number() OVER (PARTITION BY file_id ORDER BY line_no) AS seq, value
 FROM cur WHERE value IS NOT NULL"""
+
+
+# Jobs of this module that take (spark, tables_dir).
+JOBS = (
+    "ascii_word_count_export",
+    "csv_roundtrip",
+    "export_corpus_text",
+    "frequency_listing",
+    "json_roundtrip",
+    "orc_roundtrip",
+    "unicode_word_count_listing",
+)
