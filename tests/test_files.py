@@ -163,3 +163,18 @@ def test_registry_merged_in_batches_equals_one_batch(spark, odd):
     once = file_jobs.upsert_file_registry(spark, odd)
     assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, once.collect()))
     assert merged.count() == merged.select("path").distinct().count()
+
+
+def test_word_count_of_text_files_matches_python(spark, tmp_path):
+    # Text made up for the test, with CRLF, CR and LF endings and a blank line.
+    text = "Él está aquí.\r\nÉl, él!\rdon't stop\n\nSOL sol\n"
+    (tmp_path / "a.txt").write_text(text, encoding="utf-8")
+    (tmp_path / "b.txt").write_text("sol y luna\n", encoding="utf-8")
+    got = dict(
+        (r.word, r["count"]) for r in corpus.word_count_text_files(spark, str(tmp_path)).collect()
+    )
+    assert got == {"él": 3, "está": 1, "aquí": 1, "don t": 1, "stop": 1, "sol": 3, "y": 1, "luna": 1}
+    ascii_counts = corpus.word_count_text_files(spark, str(tmp_path / "a.txt"), "ascii")
+    assert dict(map(tuple, ascii_counts.collect())) == {
+        "l": 3, "est": 1, "aqu": 1, "dont": 1, "stop": 1, "sol": 2,
+    }

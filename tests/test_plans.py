@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from wordloom.cli import jobs
 from wordloom.plans import corpus, facts, files
 
@@ -45,3 +47,12 @@ def test_every_job_is_reachable_by_name():
     names = jobs()
     assert {"top_words", "word_count_unicode", "streaming_word_count"} <= set(names)
     assert all(callable(f) for f in names.values())
+
+
+def test_stage_counts_scan_once_and_clean_in_one_step(spark, sf001, capsys):
+    capsys.readouterr()
+    corpus.stage_counts_unicode(spark, sf001).explain(mode="formatted")
+    plan = capsys.readouterr().out
+    nodes = re.split(r"\n(?=\(\d+\) )", plan)
+    assert sum(1 for n in nodes if n.startswith("(") and "Scan parquet" in n.split("\n")[0]) == 1
+    assert sum(1 for n in nodes if n.startswith("(") and "regexp_replace" in n) == 1

@@ -144,3 +144,9 @@ def test_document_texts_split_into_lines_first(spark):
     assert (stages.lines, stages.clean_tokens, stages.distinct_words) == (1829, 78356, 22669)
     top = fq.top_words(documents.document_word_count(spark, tables), 3).collect()
     assert [(r.word, r["count"]) for r in top] == [("the", 3237), ("of", 1827), ("and", 1344)]
+
+
+def test_sql_form_equals_api_form(spark, sf001):
+    sql = corpus.word_count_sql(spark, sf001).collect()
+    api = corpus.word_count_ascii(spark, sf001).collect()
+    assert sorted(map(tuple, sql)) == sorted(map(tuple, api))

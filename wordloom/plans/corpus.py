@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wordloom.functions.tokenize import NON_ASCII_WORD, unicode_clean
 from wordloom.operators import frequency as fq
 from wordloom.operators.lines import current_lines, text_lines
+from wordloom.sources.files import read_lines
 from wordloom.sources.tables import read_table
 
 
@@ -24,6 +25,13 @@ def _counts(spark: SparkSession, tables_dir: str, profile_name: str) -> DataFram
     return fq.word_count(corpus(spark, tables_dir), profile_name=profile_name)
 
 
+def word_count_text_files(
+    spark: SparkSession, paths: str | list[str], profile_name: str = "unicode"
+) -> DataFrame:
+    """Frequency table of plain UTF-8 text files (a path, folder or glob, or a list)."""
+    return fq.word_count(read_lines(spark, paths), profile_name=profile_name)
+
+
 def word_count_unicode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequency table of the whole corpus, unicode profile."""
     return _counts(spark, tables_dir, "unicode")

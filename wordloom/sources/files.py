@@ -26,6 +26,15 @@ LISTING_RULE = "=" * 40
 MAX_SPLITS_BROADCAST = 1_000_000
 
 
+def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Text files as one row per line (column ``value``), terminators removed.
+
+    Lines end at LF, CR or CRLF. A large file is split across tasks by
+    byte range, so one file never has to be read by a single task.
+    """
+    return spark.read.text(paths)
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write ``df`` as CSV with a header so that every string reads back unchanged.
 
