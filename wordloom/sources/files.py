@@ -131,42 +131,40 @@ def write_text_per_key(lines: DataFrame, path: str, key: str, order: str, value:
     ordered.write.mode("overwrite").partitionBy(key).text(path)
 
 
-def scan_numbered_lines(spark: SparkSession, path: str, key: str) -> DataFrame:
-    """Scan text written by :func:`write_text_per_key` as ``key, seq, value``.
-
-    ``seq`` is the 1-based line position within the key's files. Lines keep
-    their order inside each input split; a small table with one row per
-    split (file, start offset, first row id, row count) turns split-local
-    positions into file positions with a running sum per key.
+def scan_numbered_lines(spark: SparkSession, path: str, key: str | None = None) -> DataFrame:
+    """Scan text files back with line numbers: ``[key,] seq, value``.
+
+    ``seq`` is the 1-based line position within the files of a ``key`` folder
+    (written by :func:`write_text_per_key`), or within all files of ``path``
+    taken in name order when ``key`` is None. Lines keep their order inside
+    each input split; a small table with one row per split (file, start
+    offset, first row id, row count) turns split-local positions into file
+    positions with a running sum, so no file is ever read by a single task.
     """
+    group = [F.col(key).cast("bigint").alias(key)] if key else []
     raw = spark.read.text(path).select(
-        F.col(key).cast("bigint").alias(key),
+        *group,
         F.input_file_name().alias("_file"),
         F.input_file_block_start().alias("_block"),
         F.spark_partition_id().alias("_pid"),
         F.monotonically_increasing_id().alias("_row"),
         "value",
     )
-    split_cols = [key, "_file", "_block", "_pid"]
+    keys = [key] if key else []
+    split_cols = [*keys, "_file", "_block", "_pid"]
     splits = raw.groupBy(*split_cols).agg(
         F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n")
     )
-    before = Window.partitionBy(key).orderBy("_file", "_block").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    before = (
+        Window.partitionBy(*keys) if keys else Window.partitionBy()
+    ).orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     numbered = raw.join(broadcast_if_small(splits, MAX_SPLITS_BROADCAST), split_cols)
     seq = F.col("_before") + (F.col("_row") - F.col("_first")) + 1
-    return numbered.select(key, seq.cast("bigint").alias("seq"), "value")
+    return numbered.select(*keys, seq.cast("bigint").alias("seq"), "value")
 
 
 def scan_listing(spark: SparkSession, path: str) -> DataFrame:
-    """Scan a listing file back as ``line_no, line`` (1-based, file order)."""
-    raw = spark.read.text(path).select(
-        F.input_file_name().alias("_file"),
-        F.input_file_block_start().alias("_block"),
-        F.monotonically_increasing_id().alias("_row"),
-        F.col("value").alias("line"),
-    )
-    w = Window.orderBy("_file", "_block", "_row")
-    return raw.select(F.row_number().over(w).cast("int").alias("line_no"), "line")
+    """Scan a listing back as ``line_no, line`` (1-based, in file order)."""
+    lines = scan_numbered_lines(spark, path)
+    return lines.select(F.col("seq").cast("int").alias("line_no"), F.col("value").alias("line"))
