@@ -178,3 +178,22 @@ def test_word_count_of_text_files_matches_python(spark, tmp_path):
     assert dict(map(tuple, ascii_counts.collect())) == {
         "l": 3, "est": 1, "aqu": 1, "dont": 1, "stop": 1, "sol": 2,
     }
+
+
+def test_numbered_scan_across_many_splits(spark, tmp_path):
+    # Lines made up for the test; small splits force one file over many tasks.
+    lines = [f"line {i} " + "x" * (i % 50) for i in range(60_000)]
+    folder = tmp_path / "key=7"
+    folder.mkdir()
+    (folder / "part-00000.txt").write_text("\n".join(lines[:30_000]) + "\n", encoding="utf-8")
+    (folder / "part-00001.txt").write_text("\n".join(lines[30_000:]) + "\n", encoding="utf-8")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(256 * 1024))
+    try:
+        scanned = files.scan_numbered_lines(spark, str(tmp_path), "key")
+        tasks = spark.read.text(str(tmp_path)).select(F.spark_partition_id()).distinct().count()
+        assert tasks > 4
+        got = [(r.seq, r.value) for r in scanned.orderBy("seq").collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == list(enumerate(lines, start=1))
