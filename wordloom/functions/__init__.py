@@ -1,0 +1 @@
+"""Column expressions: tokenizer profiles and text normalisation."""

@@ -1,0 +1 @@
+"""Structured Streaming and incremental jobs over line deliveries."""
