@@ -80,17 +80,27 @@ def aggregate_groups(
     into ``ceil(n / rows_per_slice)`` slices by a hash of ``salt_key`` (or of
     every column), ``func`` runs once per slice, then once more over the slice
     results of each group. No call ever sees more than about
-    ``rows_per_slice`` rows, however large one group is.
+    ``rows_per_slice`` rows, however large one group is. When every group
+    fits one slice, ``func`` runs once per group.
     """
 
     def reduce(values: pd.Series) -> float:
         return func(values)
 
     agg = F.pandas_udf(reduce, "double")
-    sizes = df.groupBy(by).agg(F.count(F.lit(1)).alias("_n")).select(
-        F.col(by).alias("_group"),
-        F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_slice))).alias("_slices"),
+    # One row per group; checkpointed so the size checks below and the
+    # aggregation reuse it instead of counting the input again.
+    sizes = (
+        df.groupBy(by)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .select(
+            F.col(by).alias("_group"),
+            F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_slice))).alias("_slices"),
+        )
+        .checkpoint()
     )
+    if (sizes.agg(F.max("_slices")).first()[0] or 1) == 1:
+        return df.groupBy(by).agg(agg(F.col(column)).alias(result))
     sized = df.join(broadcast_if_small(sizes), F.col(by).eqNullSafe(F.col("_group")))
     salt_on = [F.col(salt_key)] if salt_key else [F.col(c) for c in df.columns]
     salted = sized.withColumn("_salt", F.pmod(F.xxhash64(*salt_on), F.col("_slices")))
