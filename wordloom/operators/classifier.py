@@ -22,8 +22,10 @@ NUM_FEATURES = 1 << 18
 HOLDOUT_MODULUS = 5
 
 # The unicode profile as Spark SQL (raw literals keep the regex backslashes).
+# A null text gives an empty token list, never null: predicates over the
+# predictions may be evaluated before a filter on the text.
 _TOKENIZE_SQL = (
-    "SELECT *, filter(transform(filter(split(value, r'{ws}'), p -> p != ''), "
+    "SELECT *, filter(transform(filter(split(coalesce(value, ''), r'{ws}'), p -> p != ''), "
     "p -> trim(regexp_replace(lower(p), r'{nw}', ' '))), w -> w != '') AS tokens "
     "FROM __THIS__"
 ).format(ws=WHITESPACE, nw=NON_WORD)
