@@ -197,3 +197,15 @@ def test_numbered_scan_across_many_splits(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert got == list(enumerate(lines, start=1))
+
+
+def test_single_file_csv_keeps_every_row_in_order(spark, sf001):
+    counts = corpus.word_count_unicode(spark, sf001).repartition(7)
+    out = fresh_output_dir(spark, "test_single_csv")
+    ordered = counts.orderBy(F.desc("count"), F.asc("word"))
+    files.write_csv(ordered, out, single_file=True)
+    parts = glob.glob(os.path.join(out, "part-*"))
+    assert len(parts) == 1
+    with open(parts[0], encoding="utf-8", newline="") as fh:
+        rows = [(w, int(c)) for w, c in list(csv.reader(fh))[1:]]
+    assert rows == [(r.word, r["count"]) for r in ordered.collect()]
