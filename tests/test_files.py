@@ -209,3 +209,29 @@ def test_single_file_csv_keeps_every_row_in_order(spark, sf001):
     with open(parts[0], encoding="utf-8", newline="") as fh:
         rows = [(w, int(c)) for w, c in list(csv.reader(fh))[1:]]
     assert rows == [(r.word, r["count"]) for r in ordered.collect()]
+
+
+def test_landing_writes_clean_and_quarantine_once(spark, odd):
+    out = fresh_output_dir(spark, "test_landing")
+    clean = file_jobs.load_corpus_lines(spark, odd, out_dir=out)
+    rejected = file_jobs.quarantined_lines(spark, out)
+    want_clean, want_rejected = file_jobs.land_lines(
+        read_table(spark, odd, "corpus_lines"), read_table(spark, odd, "corpus_files")
+    )
+    assert sorted(map(tuple, clean.collect())) == sorted(map(tuple, want_clean.collect()))
+    assert sorted(map(tuple, rejected.collect())) == sorted(map(tuple, want_rejected.collect()))
+    assert {r.reason for r in rejected.collect()} == {"unregistered_file", "null_value"}
+    again = file_jobs.load_corpus_lines(spark, odd, out_dir=out)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, want_clean.collect()))
+
+
+def test_ingest_quarantine_keeps_raw_lines(spark, odd):
+    out = fresh_output_dir(spark, "test_ingest")
+    valid = exports.csv_frequency_ingest(spark, odd, out_dir=out)
+    rejected = exports.quarantined_records(spark, out)
+    raw = read_table(spark, odd, "freq_exports")
+    assert valid.count() + rejected.count() <= raw.count()
+    assert rejected.where(F.col("raw").isNull() | F.col("reason").isNull()).count() == 0
+    assert {r.reason for r in rejected.select("reason").distinct().collect()} <= {
+        "field_count", "empty_word", "bad_count",
+    }

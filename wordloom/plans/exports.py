@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.sources import csv_records as csv
+from wordloom.sources.files import read_accepted, read_rejected, write_outcomes
 from wordloom.sources.tables import fresh_output_dir, read_table
 
 
+RECORD_SCHEMA = "export_id bigint, line_no bigint, raw string, word string, count int"
+
+
 def csv_untyped(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The exports read with no header handling and no schema: ``_c0, _c1`` strings."""
     return csv.untyped_records(read_table(spark, tables_dir, "freq_exports"))
@@ -19,15 +23,21 @@ def csv_frequency_ingest(
 ) -> DataFrame:
     """Valid ``word STRING, count INT`` records; invalid lines quarantined with a reason.
 
-    Writes the valid records and the quarantine, and returns the valid
-    records as written.
+    Valid records and the quarantine are written in one pass, as the outcome
+    ``accepted`` and one outcome per reason (see :func:`quarantined_records`);
+    returns the valid records as written.
     """
     out = out_dir or fresh_output_dir(spark, "csv_frequency_ingest")
     records = csv.typed_records(read_table(spark, tables_dir, "freq_exports"))
-    valid, quarantine = csv.split_valid(records)
-    valid.write.mode("overwrite").parquet(f"{out}/records")
-    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/records")
+    write_outcomes(records, out)
+    valid = read_accepted(spark, out, RECORD_SCHEMA)
+    return valid.select("export_id", "line_no", "word", "count")
+
+
+def quarantined_records(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``export_id, line_no, raw, reason`` of the lines an ingest run rejected."""
+    rejected = read_rejected(spark, out_dir, RECORD_SCHEMA)
+    return rejected.select("export_id", "line_no", "raw", "reason")
 
 
 def merge_exports(exports: DataFrame) -> DataFrame:

@@ -35,6 +35,38 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return spark.read.text(paths)
 
 
+ACCEPTED = "accepted"
+OUTCOME = "outcome"
+
+
+def write_outcomes(df: DataFrame, path: str, reason: str = "reason") -> None:
+    """Write accepted and rejected rows in one pass, partitioned by outcome.
+
+    Rows with a null ``reason`` land in ``outcome=accepted``, the others in
+    ``outcome=<reason>``; the input is computed once however many outcomes
+    there are.
+    """
+    outcome = F.coalesce(F.col(reason), F.lit(ACCEPTED)).alias(OUTCOME)
+    rows = df.select(*[c for c in df.columns if c != reason], outcome)
+    rows.write.mode("overwrite").partitionBy(OUTCOME).parquet(path)
+
+
+def _outcomes(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    return spark.read.schema(f"{schema}, {OUTCOME} string").parquet(path)
+
+
+def read_accepted(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Accepted rows written by :func:`write_outcomes` (``schema`` without outcome)."""
+    rows = _outcomes(spark, path, schema)
+    return rows.where(F.col(OUTCOME) == ACCEPTED).drop(OUTCOME)
+
+
+def read_rejected(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Rejected rows written by :func:`write_outcomes`, with their ``reason``."""
+    rows = _outcomes(spark, path, schema)
+    return rows.where(F.col(OUTCOME) != ACCEPTED).withColumnRenamed(OUTCOME, "reason")
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write ``df`` as CSV with a header so that every string reads back unchanged.
 
