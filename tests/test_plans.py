@@ -56,3 +56,13 @@ def test_stage_counts_scan_once_and_clean_in_one_step(spark, sf001, capsys):
     nodes = re.split(r"\n(?=\(\d+\) )", plan)
     assert sum(1 for n in nodes if n.startswith("(") and "Scan parquet" in n.split("\n")[0]) == 1
     assert sum(1 for n in nodes if n.startswith("(") and "regexp_replace" in n) == 1
+
+
+def test_two_profiles_share_one_collapse_of_the_corpus(spark, sf001, capsys):
+    summary = corpus.corpus_summary(spark, sf001)
+    summary.collect()
+    capsys.readouterr()
+    summary.explain()
+    final = capsys.readouterr().out
+    assert "isFinalPlan=true" in final
+    assert "ReusedExchange" in final
