@@ -39,8 +39,9 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
     )
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    configured = session.conf.get("spark.checkpoint.dir", None)
+    if not configured and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
