@@ -9,10 +9,11 @@ import os
 
 from pyspark.sql import functions as F
 
+from scratch import local_output_dir
 from wordloom.plans import corpus, exports, sinks
 from wordloom.plans import files as file_jobs
 from wordloom.sources import csv_records, files
-from wordloom.sources.tables import fresh_output_dir, read_table
+from wordloom.sources.tables import read_table
 
 # Words made up for the test: white space, quotes, commas and the empty word.
 AWKWARD_WORDS = ["\ta", "", 'x,"y', "b ", " lead", "tab\tin", "¿qué?", "line sep", "NULL"]
@@ -21,7 +22,7 @@ AWKWARD_WORDS = ["\ta", "", 'x,"y', "b ", " lead", "tab\tin", "¿qué?", "line
 def test_csv_round_trip_keeps_awkward_words(spark):
     rows = [(w, i + 1) for i, w in enumerate(AWKWARD_WORDS)]
     df = spark.createDataFrame(rows, "word string, count bigint").repartition(3)
-    out = fresh_output_dir(spark, "test_csv")
+    out = local_output_dir(spark, "test_csv")
     files.write_csv(df, out)
     back = files.read_csv(spark, out, "word string, count bigint")
     assert sorted(map(tuple, back.collect())) == sorted(rows)
@@ -29,7 +30,7 @@ def test_csv_round_trip_keeps_awkward_words(spark):
 
 
 def test_ascii_export_is_ordered_with_one_header_per_part(spark, sf001):
-    out = fresh_output_dir(spark, "test_ascii_export")
+    out = local_output_dir(spark, "test_ascii_export")
     result = sinks.ascii_word_count_export(spark, sf001, out_dir=out)
     parts = sorted(glob.glob(os.path.join(out, "counts", "part-*")))
     rows = []
@@ -46,7 +47,7 @@ def test_ascii_export_is_ordered_with_one_header_per_part(spark, sf001):
 
 
 def test_listing_layout(spark, sf001):
-    out = fresh_output_dir(spark, "test_listing")
+    out = local_output_dir(spark, "test_listing")
     sinks.unicode_word_count_listing(spark, sf001, out_dir=out)
     text = "".join(
         open(p, encoding="utf-8").read() for p in sorted(glob.glob(os.path.join(out, "listing", "part-*")))
@@ -69,7 +70,7 @@ def test_frequency_listing_reads_back_numbered(spark, sf001):
 
 
 def test_export_corpus_text_keeps_order_blank_and_space_lines(spark, odd):
-    out = fresh_output_dir(spark, "test_export_text")
+    out = local_output_dir(spark, "test_export_text")
     back = sinks.export_corpus_text(spark, odd, out_dir=out)
     want = (
         corpus.corpus(spark, odd)
@@ -154,7 +155,7 @@ def test_typed_records_reasons(spark):
 
 
 def test_registry_merged_in_batches_equals_one_batch(spark, odd):
-    root = fresh_output_dir(spark, "test_registry")
+    root = local_output_dir(spark, "test_registry")
     registrations = read_table(spark, odd, "corpus_files")
     early = registrations.where(F.col("created_at") < "2026-03-15")
     late = registrations.where(F.col("created_at") >= "2026-03-15")
@@ -201,7 +202,7 @@ def test_numbered_scan_across_many_splits(spark, tmp_path):
 
 def test_single_file_csv_keeps_every_row_in_order(spark, sf001):
     counts = corpus.word_count_unicode(spark, sf001).repartition(7)
-    out = fresh_output_dir(spark, "test_single_csv")
+    out = local_output_dir(spark, "test_single_csv")
     ordered = counts.orderBy(F.desc("count"), F.asc("word"))
     files.write_csv(ordered, out, single_file=True)
     parts = glob.glob(os.path.join(out, "part-*"))
@@ -212,7 +213,7 @@ def test_single_file_csv_keeps_every_row_in_order(spark, sf001):
 
 
 def test_landing_writes_clean_and_quarantine_once(spark, odd):
-    out = fresh_output_dir(spark, "test_landing")
+    out = local_output_dir(spark, "test_landing")
     clean = file_jobs.load_corpus_lines(spark, odd, out_dir=out)
     rejected = file_jobs.quarantined_lines(spark, out)
     want_clean, want_rejected = file_jobs.land_lines(
@@ -226,7 +227,7 @@ def test_landing_writes_clean_and_quarantine_once(spark, odd):
 
 
 def test_ingest_quarantine_keeps_raw_lines(spark, odd):
-    out = fresh_output_dir(spark, "test_ingest")
+    out = local_output_dir(spark, "test_ingest")
     valid = exports.csv_frequency_ingest(spark, odd, out_dir=out)
     rejected = exports.quarantined_records(spark, out)
     raw = read_table(spark, odd, "freq_exports")
