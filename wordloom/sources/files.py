@@ -24,6 +24,8 @@ LISTING_RULE = "=" * 40
 
 # Most input splits a numbered scan broadcasts when numbering lines.
 MAX_SPLITS_BROADCAST = 1_000_000
+# Lines per file above which a per-key text file is written in several parts.
+ROWS_PER_FILE = 1_000_000
 
 
 def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -151,16 +153,37 @@ def write_listing(rows: DataFrame, path: str, single_file: bool = False) -> None
     ordered.write.mode("overwrite").text(path)
 
 
-def write_text_per_key(lines: DataFrame, path: str, key: str, order: str, value: str) -> None:
-    """One text folder per ``key`` holding its ``value`` lines in ``order``.
-
-    The rows are range-partitioned on ``(key, order)``: a small key lands in
-    one task and so in one file; a huge key is cut into consecutive slices,
-    each written by its own task, whose part files in name order hold the
-    lines in order. No key ever has to pass through a single task.
+def write_text_per_key(
+    lines: DataFrame,
+    path: str,
+    key: str,
+    order: str,
+    value: str,
+    sizes: DataFrame | None = None,
+    rows_per_file: int = ROWS_PER_FILE,
+) -> None:
+    """One text file per ``key`` holding its ``value`` lines in ``order``.
+
+    ``sizes`` (``key, n``: an estimate of each key's rows) marks the keys with
+    more than ``rows_per_file`` rows. Every other key is one range value and
+    so lands whole in one task and one file. A larger key is cut into slices
+    of consecutive ``order`` values (``order`` is a line number, so a slice is
+    a run of about ``rows_per_file`` lines), each written by its own task:
+    its folder holds several part files whose name order is the line order.
+    No key ever has to pass through a single task.
     """
-    ordered = lines.orderBy(key, order).select(key, F.col(value).alias("value"))
-    ordered.write.mode("overwrite").partitionBy(key).text(path)
+    slice_col = F.lit(0).cast("bigint")
+    if sizes is not None:
+        big = sizes.where(F.col("n") > rows_per_file).select(
+            F.col(key).alias("_big_key"), F.lit(True).alias("_big")
+        )
+        lines = lines.join(broadcast_if_small(big), F.col(key) == F.col("_big_key"), "left")
+        slice_col = F.when(
+            F.col("_big"), F.floor(F.col(order) / F.lit(rows_per_file))
+        ).otherwise(0).cast("bigint")
+    sliced = lines.withColumn("_slice", slice_col)
+    ordered = sliced.repartitionByRange(key, "_slice").sortWithinPartitions(key, order)
+    ordered.select(key, F.col(value).alias("value")).write.mode("overwrite").partitionBy(key).text(path)
 
 
 def scan_numbered_lines(spark: SparkSession, path: str, key: str | None = None) -> DataFrame:
