@@ -165,17 +165,20 @@ def corpus_summary(counts: DataFrame) -> DataFrame:
 def diff_counts(left: DataFrame, right: DataFrame) -> DataFrame:
     """Words whose counts differ between two frequency tables.
 
-    ``word, left_count, right_count, delta``; a missing word counts 0.
+    ``word, left_count, right_count, delta``; a missing word counts 0. The
+    tables are stacked and summed per word (a hash aggregate with a map-side
+    step) rather than joined, so neither side is sorted.
     """
-    joined = left.select("word", F.col("count").alias("l")).join(
-        right.select("word", F.col("count").alias("r")), "word", "full"
+    stacked = left.select(
+        "word", F.col("count").alias("l"), F.lit(0).cast("bigint").alias("r")
+    ).unionByName(
+        right.select("word", F.lit(0).cast("bigint").alias("l"), F.col("count").alias("r"))
     )
-    out = joined.select(
-        "word",
-        F.coalesce("l", F.lit(0)).cast("bigint").alias("left_count"),
-        F.coalesce("r", F.lit(0)).cast("bigint").alias("right_count"),
+    summed = stacked.groupBy("word").agg(
+        F.sum("l").cast("bigint").alias("left_count"),
+        F.sum("r").cast("bigint").alias("right_count"),
     )
-    return out.where(F.col("left_count") != F.col("right_count")).withColumn(
+    return summed.where(F.col("left_count") != F.col("right_count")).withColumn(
         "delta", F.col("left_count") - F.col("right_count")
     )
 
