@@ -46,6 +46,17 @@ def current_lines(corpus_lines: DataFrame, with_copies: bool = False) -> DataFra
     return out.select(*cols)
 
 
+def current_line_bytes(corpus_lines: DataFrame) -> DataFrame:
+    """``file_id, line_no, bytes``: UTF-8 size of each line's latest version.
+
+    ``bytes`` is null when the latest value is null. Only the size travels:
+    the length is taken before the shuffle and the latest one is kept with a
+    fixed-width hash aggregate, so no text is moved or sorted.
+    """
+    sized = corpus_lines.select(*LINE_KEY, "ingested_at", F.octet_length("value").alias("_b"))
+    return sized.groupBy(*LINE_KEY).agg(F.max_by("_b", "ingested_at").alias("bytes"))
+
+
 def text_lines(corpus_lines: DataFrame) -> DataFrame:
     """Current lines whose value is not null (blank lines included)."""
     return current_lines(corpus_lines).where(F.col("value").isNotNull())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wordloom.functions.tokenize import NON_ASCII_WORD, unicode_clean
 from wordloom.operators import frequency as fq
-from wordloom.operators.lines import current_lines, text_lines
+from wordloom.operators.lines import current_line_bytes, current_lines
 from wordloom.sources.files import read_lines
 from wordloom.sources.tables import read_table
 
@@ -151,10 +151,10 @@ def profile_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def corpus_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file: current non-null lines, UTF-8 bytes with LF endings, MiB."""
-    lines = text_lines(read_table(spark, tables_dir, "corpus_lines"))
-    sized = lines.groupBy("file_id").agg(
+    lines = current_line_bytes(read_table(spark, tables_dir, "corpus_lines"))
+    sized = lines.where(F.col("bytes").isNotNull()).groupBy("file_id").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.sum(F.octet_length("value") + 1).cast("bigint").alias("bytes"),
+        F.sum(F.col("bytes") + 1).cast("bigint").alias("bytes"),
     )
     return sized.withColumn("mib", F.col("bytes") / F.lit(1048576.0))
 
