@@ -43,7 +43,8 @@ def pack_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     ids = np.concatenate([ids.astype(np.uint64), np.zeros(COUNTS[0], np.uint64)])
     selector = np.full(n, ESCAPE)
     for s in range(ESCAPE - 1, -1, -1):  # the selector with the most ids that fit wins
-        wide = np.concatenate([[0], np.cumsum(ids >> np.uint64(BITS[s]) > 0)])
+        wide = np.zeros(len(ids) + 1, np.int32)
+        np.cumsum(ids >= np.uint64(1 << int(BITS[s])), out=wide[1:])
         fits = wide[COUNTS[s] : COUNTS[s] + n] == wide[:n]
         selector[fits & (np.arange(n) + COUNTS[s] <= n)] = s
     step, at, starts = COUNTS[selector].tolist(), 0, []
