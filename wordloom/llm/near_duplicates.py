@@ -11,7 +11,6 @@ band of coordinates are candidates, and the whole signatures decide.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -31,6 +30,8 @@ BANDS, ROWS = 25, 5
 COORDINATES = BANDS * ROWS
 #: Least share of equal coordinates: similarity 0.8 less 1.7 standard errors.
 LEAST_AGREEMENT = 0.74
+#: Documents of a large bucket that are compared at a time.
+BLOCK = 1000
 
 SIGNATURES = "doc_id long, signature binary, bands array<long>"
 
@@ -137,28 +138,58 @@ def agreeing(pairs: DataFrame) -> DataFrame:
 def similar_links(distinct: DataFrame, folder: str) -> DataFrame:
     """Links between similar documents among ``distinct`` (``doc_id, signature, bands``).
 
-    In each bucket of a band every document is compared with the bucket's first
-    one. Those unlike it form a smaller bucket with a first document of their
-    own, until none is left. A bucket of n documents so costs about n
-    comparisons, and its similar documents end up linked.
+    In each bucket of a band every document is compared with the bucket's
+    centre: the one that meets most others over all its buckets, which in a
+    group of edited copies is the text they stem from. Only those unlike it are
+    then compared with each other.
     """
-    spark = distinct.sparkSession
     entries = distinct.select(F.posexplode("bands").alias("band", "key"), F.col("doc_id").alias("left"))
+    sizes = entries.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
+    entries = stored(entries.join(sizes, ["band", "key"]), f"{folder}/buckets")
+    degrees = entries.groupBy("left").agg(F.sum("n").alias("degree"))
+    entries = entries.drop("n").join(degrees, "left")
+    centre = F.max(F.struct("degree", (-F.col("left")).alias("id"))).alias("centre")
+    centres = entries.groupBy("band", "key").agg(centre)
+    centres = centres.select("band", "key", (-F.col("centre.id")).alias("right"))
+    met = stored(entries.join(centres, ["band", "key"]).where("left != right"), f"{folder}/met")
+
     signed = distinct.select("doc_id", "signature")
-    rounds = []
-    while True:
-        first = entries.groupBy("band", "key").agg(F.min("left").alias("right"), F.count("*").alias("n"))
-        met = entries.join(first.where("n > 1").drop("n"), ["band", "key"]).where("left > right")
-        met = stored(met, f"{folder}/met-{len(rounds)}")
-        pairs = met.select("left", "right").distinct()
-        pairs = pairs.join(signed.toDF("left", "left_signature"), "left")
-        pairs = pairs.join(signed.toDF("right", "right_signature"), "right")
-        compared = stored(agreeing(pairs), f"{folder}/compared-{len(rounds)}")
-        rounds.append(compared.where("similar").select("left", "right"))
-        unlike = compared.where("not similar")
-        if unlike.isEmpty():
-            return reduce(DataFrame.union, rounds).distinct()
-        entries = met.join(unlike.drop("similar"), ["left", "right"]).select("band", "key", "left")
+    pairs = met.select("left", "right").distinct()
+    pairs = pairs.join(signed.toDF("left", "left_signature"), "left")
+    pairs = pairs.join(signed.toDF("right", "right_signature"), "right")
+    compared = stored(agreeing(pairs), f"{folder}/compared")
+    unlike = met.join(compared.where("not similar"), ["left", "right"]).select("band", "key", "left")
+    rest = links_in_buckets(unlike.join(signed.toDF("left", "signature"), "left"))
+    links = compared.where("similar").select("left", "right").union(rest)
+    return stored(links.distinct(), f"{folder}/links")
+
+
+def links_in_buckets(entries: DataFrame) -> DataFrame:
+    """All similar pairs within each bucket of ``entries`` (``band, key, left, signature``).
+
+    A bucket is dealt into blocks of about ``BLOCK`` documents, and each pair of
+    blocks is compared by one group, so no task holds a whole large bucket and
+    only similar pairs become rows.
+    """
+    sizes = entries.groupBy("band", "key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("left"), F.col("blocks")).cast("int")
+    dealt = entries.join(sizes, ["band", "key"]).withColumn("own", own)
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = dealt.withColumns({"a": F.least("own", "other"), "b": F.greatest("own", "other")})
+
+    def compare(key: tuple, rows: pa.Table) -> pa.Table:
+        ids = rows.column("left").to_numpy()
+        signature = np.frombuffer(b"".join(rows.column("signature").to_pylist()), np.uint32)
+        signature = signature.reshape(-1, COORDINATES)
+        left, right = [ids[:0]], [ids[:0]]
+        for i in range(1, len(ids)):
+            same = ids[:i][(signature[:i] == signature[i]).mean(axis=1) >= LEAST_AGREEMENT]
+            left.append(np.full(len(same), ids[i]))
+            right.append(same)
+        return pa.table({"left": np.concatenate(left), "right": np.concatenate(right)})
+
+    groups = dealt.select("band", "key", "a", "b", "left", "signature").groupBy("band", "key", "a", "b")
+    return groups.applyInArrow(compare, "left long, right long")
 
 
 def components(links: DataFrame, folder: str) -> DataFrame:
