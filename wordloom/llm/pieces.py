@@ -27,7 +27,7 @@ PIECES = "doc_id long, ids array<int>"
 
 
 class PieceVocabulary:
-    """Pieces of a model file with log probabilities; unknown characters become byte pieces.
+    """Pieces of a model file with log probabilities; characters no piece ends with become byte pieces.
 
     A model trained by merging pairs stores only the rank of each piece. Its
     pieces are then weighted by Zipf's law, so a piece's log probability falls
@@ -48,12 +48,15 @@ class PieceVocabulary:
         self.raw = [piece.replace(MARK, " ").encode() for piece in self.text]
         for byte, i in self.bytes.items():
             self.raw[i] = bytes([byte])
-        self.longest = max(map(len, self.scores))
+        lengths: dict[str, set[int]] = {}
+        for piece in self.scores:
+            lengths.setdefault(piece[-2:], set()).add(len(piece))
+        self.lengths = {ending: sorted(found) for ending, found in lengths.items()}
         self.byte_score = -2 * math.log(len(self.text))
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
         """Ids of each word. ``words`` are distinct, sorted and begin with the mark."""
-        scores, longest = self.scores, self.longest
+        scores, lengths = self.scores, self.lengths
         best, back = [0.0], [(0, ())]
         before, found = "", []
         for word in words:
@@ -62,16 +65,20 @@ class PieceVocabulary:
                 shared += 1
             del best[shared + 1 :], back[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                own = word[end - 1]
-                raw = own.encode()
-                top = best[end - 1] + self.byte_score * len(raw)
-                step = (end - 1, tuple(self.bytes[b] for b in raw))
-                for start in range(max(0, end - longest), end):
+                top, step = -math.inf, None
+                for length in (1, *lengths.get(word[max(0, end - 2) : end], ())):
+                    start = end - length
+                    if start < 0:
+                        break
                     piece = word[start:end]
                     if piece in scores and (not start or piece[0] != MARK):
                         score, i = scores[piece]
                         if best[start] + score > top:
                             top, step = best[start] + score, (start, (i,))
+                if step is None:
+                    raw = word[end - 1].encode()
+                    top = best[end - 1] + self.byte_score * len(raw)
+                    step = (end - 1, tuple(self.bytes[b] for b in raw))
                 best.append(top)
                 back.append(step)
             ids, end = [], len(word)
