@@ -111,7 +111,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
                 columns = [pa.array(query_ids), pa.array(vec_ids), pa.array(scores.astype(np.int64))]
                 yield pa.RecordBatch.from_arrays(columns, ["query_id", "vec_id", "score"])
 
-    best = met.select("size", "ids", "vectors", "other_ids", "others").mapInArrow(search, BEST)
+    met = met.select("size", "ids", "vectors", "other_ids", "others").repartition(last_block + 1)
+    best = met.mapInArrow(search, BEST)
     by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = best.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
