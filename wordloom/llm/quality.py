@@ -2,7 +2,7 @@
 
 Two histograms describe a document: the classes of its characters and its most
 common words (everything else in one bin). Their references are those of each
-language, summed over all its documents. A document is rejected if a histogram
+language, averaged over all its documents. A document is rejected if a histogram
 is too far from the reference by Jensen-Shannon distance. Short documents give
 noisy histograms, so each test has a least length.
 """
@@ -34,6 +34,8 @@ CLASSES = (
 )
 #: Most common words of a language that make its word histogram.
 COMMON_WORDS = 40
+#: What each document adds to its language's histograms, whatever its length.
+DOCUMENT_WEIGHT = 1_000_000
 #: Languages with a smaller share of the documents have no reference of their own.
 LEAST_SHARE = 0.01
 #: Largest distances, and the words a document needs for each test.
@@ -131,7 +133,7 @@ class Reference:
 
 
 def language_references(docs: DataFrame) -> dict[str, Reference]:
-    """Histograms of every frequent language, summed over all its documents."""
+    """Histograms of every frequent language, averaged over all its documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -139,14 +141,17 @@ def language_references(docs: DataFrame) -> dict[str, Reference]:
             langs = batch.column("lang").dictionary_encode()
             lang_of = langs.indices.to_numpy(zero_copy_only=False)
             classes = measured.char_classes()
-            key = lang_of[row_of(measured.offsets)].astype(np.int64) * len(measured.words) + measured.codes
-            key, n = np.unique(key, return_counts=True)
+            classes = classes * (DOCUMENT_WEIGHT / np.maximum(classes.sum(axis=1, keepdims=True), 1))
+            rows, sizes = row_of(measured.offsets), np.diff(measured.offsets)
+            key = lang_of[rows].astype(np.int64) * len(measured.words) + measured.codes
+            key, place = np.unique(key, return_inverse=True)
+            n = np.bincount(place, DOCUMENT_WEIGHT / sizes[rows], len(key)).astype(np.int64)
             words = measured.words.take(pa.array(key % max(1, len(measured.words))))
             parts = [(langs.dictionary.take(pa.array(key // max(1, len(measured.words)))), words, n)]
             for k in range(classes.shape[1]):  # a name with a space is no word
                 sums = np.bincount(lang_of, classes[:, k], len(langs.dictionary)).astype(np.int64)
                 parts.append((langs.dictionary, pa.array([f"class {k}"] * len(sums)), sums))
-            words_in = np.bincount(lang_of, np.diff(measured.offsets), len(langs.dictionary))
+            words_in = np.bincount(lang_of, DOCUMENT_WEIGHT * (sizes > 0), len(langs.dictionary))
             name = pa.array(["all words"] * len(words_in))
             parts.append((langs.dictionary, name, words_in.astype(np.int64)))
             for lang, name, counts in parts:
