@@ -9,9 +9,9 @@ Everything runs as built-in column expressions.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +32,8 @@ LONG_STRING = r"[A-Za-z0-9+/_=-]{20,}"
 SAMPLES = 20_000
 #: Least log-likelihood ratio of a secret, in bits per pair of characters.
 LEAST_BITS = 1.0
+#: Weight, in pairs, of how common a character is against what was seen after another one.
+PRIOR = 8
 #: The table of ratios holds eighths of a bit around this middle.
 MIDDLE, STEPS = 64, 8
 
@@ -79,21 +81,19 @@ def pair_counts(strings: DataFrame) -> dict[int, int]:
 def ratio_table(random: dict[int, int], ordinary: dict[int, int]) -> list[int]:
     """Log-likelihood ratio of each character given the one before it, as table entries.
 
-    Both models are smoothed by one count per character that strings can hold.
+    Rare pairs lean on how common the second character is in the same class.
     Without samples of either class every ratio is 0, so nothing is a secret.
     """
     if not random or not ordinary:
         return [MIDDLE] * 128 * 128
-    totals = [[sum(m.get(a * 128 + b, 0) for b in range(128)) for a in range(128)] for m in (random, ordinary)]
-    table = []
-    for pair in range(128 * 128):
-        share = [
-            (model.get(pair, 0) + 1) / (total[pair // 128] + 66)
-            for model, total in zip((random, ordinary), totals)
-        ]
-        bits = math.log2(share[0] / share[1])
-        table.append(min(127, max(1, round(MIDDLE + STEPS * bits))))
-    return table
+    shares = []
+    for model in (random, ordinary):
+        counts = np.zeros((128, 128))
+        counts.flat[list(model)] = list(model.values())
+        alone = (counts.sum(axis=0) + 0.5) / (counts.sum() + 0.5 * 128)
+        shares.append((counts + PRIOR * alone) / (counts.sum(axis=1, keepdims=True) + PRIOR))
+    bits = np.log2(shares[0] / shares[1])
+    return np.clip(np.rint(MIDDLE + STEPS * bits), 1, 127).astype(int).ravel().tolist()
 
 
 def train_models(docs: DataFrame) -> list[int]:
