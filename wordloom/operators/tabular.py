@@ -2,32 +2,17 @@
 
 A fact table has a key, a (possibly skewed) category and numeric measures.
 Every aggregate here is decomposable, so Spark combines partial results
-map-side and a hot category never ships its rows to one task. Sums of
-money-like measures are carried as ``decimal`` so they do not depend on the
-order in which partial sums meet.
+map-side and a hot category never ships its rows to one task. Sums are sums of
+doubles, so tiny and huge amounts both count.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Sums are exact in this decimal type, then reported as double.
-EXACT_SUM = "decimal(38,6)"
-
-
-def exact_sum(column: str) -> Column:
-    """Order-independent sum of a double column, as a double (null if no values)."""
-    return F.sum(F.col(column).cast(EXACT_SUM)).cast("double")
-
-
-def exact_mean(column: str) -> Column:
-    """Order-independent mean of the non-null values of a double column."""
-    total = F.sum(F.col(column).cast(EXACT_SUM)).cast("double")
-    return F.try_divide(total, F.count(column).cast("double"))
-
 
 def unique_rows(df: DataFrame) -> DataFrame:
     """Collapse delivered copies (rows equal in every column) to one.
@@ -52,8 +37,8 @@ def group_summary(
     aggs = []
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
-    aggs += [exact_sum(c).alias(f"sum_{c}") for c in sums]
-    aggs += [exact_mean(c).alias(f"avg_{c}") for c in means]
+    aggs += [F.sum(c).alias(f"sum_{c}") for c in sums]
+    aggs += [F.avg(c).alias(f"avg_{c}") for c in means]
     return df.groupBy(*keys).agg(*aggs)
 
 
@@ -65,7 +50,7 @@ def standardize(df: DataFrame, column: str, key: str) -> DataFrame:
     each, evaluated once by Spark; no row moves.
     """
     stats = df.agg(
-        exact_mean(column).alias("m"),
+        F.avg(column).alias("m"),
         F.stddev_samp(column).alias("s"),
     )
     m = stats.select("m").scalar()

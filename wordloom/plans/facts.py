@@ -47,8 +47,8 @@ def group_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def group_having(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Categories whose mean amount exceeds the threshold, by total quantity."""
     per = facts(spark, tables_dir).groupBy("category").agg(
-        tabular.exact_mean("amount").alias("avg_amount"),
-        tabular.exact_sum("quantity").alias("sum_quantity"),
+        F.avg("amount").alias("avg_amount"),
+        F.sum("quantity").alias("sum_quantity"),
     )
     return per.where(F.col("avg_amount") > AMOUNT_THRESHOLD).orderBy(
         F.desc_nulls_last("sum_quantity"), F.asc("category")

@@ -132,7 +132,7 @@ def export_corpus_text(
     deliveries = read_table(spark, tables_dir, "corpus_lines")
     sizes = deliveries.groupBy("file_id").agg(F.count(F.lit(1)).alias("n"))
     files.write_text_per_key(lines, out, "file_id", "line_no", "value", sizes=sizes)
-    return files.scan_numbered_lines(spark, out, "file_id")
+    return files.scan_numbered_lines(spark, out, "file_id", line_end="\n")
 
 
 ASCII_WORD_COUNT_EXPORT_SQL = corpus_sql.WORD_COUNT_ASCII_SQL

@@ -23,10 +23,12 @@ from pyspark.sql import functions as F
 HEADER = "word,count"
 INT_MAX = 2147483647
 
+# The inside of a quoted field; possessive, so long fields need no deep recursion.
+_QUOTED = r'[^"]*+(?:""[^"]*+)*+'
 # A closed quoted field, or an unquoted field (which never opens with a quote).
-_STRICT_FIELD = r'"(?:[^"]|"")*"|(?:[^,"][^,]*)?'
+_STRICT_FIELD = rf'"{_QUOTED}"|(?:[^,"][^,]*)?'
 # A quoted field that may run to the end of the line unclosed, or an unquoted field.
-_LOOSE_FIELD = r'"(?:[^"]|"")*(?:"|\z)|[^,]*'
+_LOOSE_FIELD = rf'"{_QUOTED}(?:"|\z)|[^,]*'
 _TWO_FIELDS = rf"^({_STRICT_FIELD}),({_STRICT_FIELD})\z"
 
 
@@ -38,7 +40,7 @@ def strip_cr(raw: Column | str) -> Column:
 
 def unquote(field: Column) -> Column:
     """Value of one raw field: quotes removed and ``""`` unescaped; '' -> null."""
-    closed = field.rlike(r'^"(?:[^"]|"")*"\z')
+    closed = field.rlike(rf'^"{_QUOTED}"\z')
     body = F.when(closed, F.regexp_extract(field, r'(?s)^"(.*)"\z', 1)).otherwise(
         F.regexp_extract(field, r'(?s)^"(.*)\z', 1)
     )

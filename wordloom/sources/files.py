@@ -79,6 +79,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     (
         out.write.mode("overwrite")
         .option("header", True)
+        .option("lineSep", "\n")
         .option("quoteAll", True)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
@@ -93,6 +94,7 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return (
         spark.read.schema(schema)
         .option("header", True)
+        .option("lineSep", "\n")
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -186,7 +188,9 @@ def write_text_per_key(
     ordered.select(key, F.col(value).alias("value")).write.mode("overwrite").partitionBy(key).text(path)
 
 
-def scan_numbered_lines(spark: SparkSession, path: str, key: str | None = None) -> DataFrame:
+def scan_numbered_lines(
+    spark: SparkSession, path: str, key: str | None = None, line_end: str | None = None
+) -> DataFrame:
     """Scan text files back with line numbers: ``[key,] seq, value``.
 
     ``seq`` is the 1-based line position within the files of a ``key`` folder
@@ -195,16 +199,20 @@ def scan_numbered_lines(spark: SparkSession, path: str, key: str | None = None)
     each input split; a small table with one row per split (file, start
     offset, first row id, row count) turns split-local positions into file
     positions with a running sum, so no file is ever read by a single task.
+    The scan is checkpointed first: both sides of the join then see the same
+    splits, however many cores there are when either runs. By default lines end
+    at LF, CR or CRLF; text written by this module ends them at ``"\\n"`` only.
     """
     group = [F.col(key).cast("bigint").alias(key)] if key else []
-    raw = spark.read.text(path).select(
+    reader = spark.read.option("lineSep", line_end) if line_end else spark.read
+    raw = reader.text(path).select(
         *group,
         F.input_file_name().alias("_file"),
         F.input_file_block_start().alias("_block"),
         F.spark_partition_id().alias("_pid"),
         F.monotonically_increasing_id().alias("_row"),
         "value",
-    )
+    ).checkpoint()
     keys = [key] if key else []
     split_cols = [*keys, "_file", "_block", "_pid"]
     splits = raw.groupBy(*split_cols).agg(
@@ -221,5 +229,5 @@ def scan_numbered_lines(spark: SparkSession, path: str, key: str | None = None)
 
 def scan_listing(spark: SparkSession, path: str) -> DataFrame:
     """Scan a listing back as ``line_no, line`` (1-based, in file order)."""
-    lines = scan_numbered_lines(spark, path)
+    lines = scan_numbered_lines(spark, path, line_end="\n")
     return lines.select(F.col("seq").cast("int").alias("line_no"), F.col("value").alias("line"))

@@ -32,8 +32,10 @@ BATCH_COLUMN = "log_batch"
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None  # no folder yet, or one without any committed file
 
 
 class Snapshots:
@@ -46,7 +48,8 @@ class Snapshots:
     def latest_version(self, below: int | None = None) -> int:
         """Highest version (at most ``below`` if given); 0 when there is none.
 
-        Versions come from the file listing of the table, not from its data.
+        Versions come from the file listing of the table, not from its data. One
+        without the marker that its write leaves last is unfinished and ignored.
         """
         stored = _read_or_none(self.spark, self.root)
         if stored is None:
@@ -56,7 +59,14 @@ class Snapshots:
         }
         if below is not None:
             versions = {v for v in versions if v <= below}
-        return max(versions, default=0)
+        return next((v for v in sorted(versions, reverse=True) if self._committed(v)), 0)
+
+    def _committed(self, version: int) -> bool:
+        context = self.spark.sparkContext
+        marker = context._jvm.org.apache.hadoop.fs.Path(
+            f"{self.root}/{VERSION_COLUMN}={version}/_SUCCESS"
+        )
+        return marker.getFileSystem(context._jsc.hadoopConfiguration()).exists(marker)
 
     def read(self, version: int) -> DataFrame:
         stored = self.spark.read.parquet(self.root)
