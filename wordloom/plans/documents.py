@@ -3,8 +3,7 @@
 ``documents`` keeps whole texts (with embedded line breaks) in one column.
 Texts are split into lines at CRLF, CR or LF first, as a text scan of the
 same texts would, so the single-space profiles never glue words across a
-line break. Large texts are spread over all tasks by a shuffle on the
-document key before tokenizing.
+line break. Words are counted where the texts are read, so no text is shuffled.
 """
 
 from __future__ import annotations
@@ -21,8 +20,7 @@ from wordloom.sources.tables import read_table
 def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``doc_id, lang, line_no, value``: one row per line of every document text."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "lang", "text")
-    spread = docs.repartition("doc_id")
-    lines = spread.select(
+    lines = docs.select(
         "doc_id", "lang", F.posexplode(split_lines("text")).alias("line_no", "value")
     )
     return lines.withColumn("line_no", (F.col("line_no") + 1).cast("bigint"))
