@@ -70,14 +70,19 @@ def test_aggregate_groups_handles_a_hot_group(spark):
         F.when(F.col("id") % 10 == 0, "cold").otherwise("hot").alias("k"),
         F.col("id").cast("double").alias("v"),
     )
-    out = custom.aggregate_groups(
-        df, "k", "v", lambda s: float(s.sum()), salt_key="v", rows_per_slice=1000
-    )
+    out = custom.aggregate_groups(df, "k", "v", lambda s: float(s.sum()), merge=lambda a, b: a + b)
     got = {r.k: r.result for r in out.collect()}
     assert got["hot"] + got["cold"] == pytest.approx(sum(range(50_000)))
     assert got["cold"] == pytest.approx(sum(range(0, 50_000, 10)))
 
 
+def test_aggregate_groups_gives_one_answer_for_any_partitioning(spark):
+    df = spark.range(3000).select((F.col("id") % 3).alias("k"), F.col("id").cast("double").alias("v"))
+    for partitions in (1, 7, 40):
+        out = custom.aggregate_groups(df.repartition(partitions), "k", "v", lambda s: float(s.max()), merge=max)
+        assert {r.k: r.result for r in out.collect()} == {0: 2997.0, 1: 2998.0, 2: 2999.0}
+
+
 def test_filter_rows_treats_null_as_false(spark):
     df = spark.createDataFrame([(1.0,), (None,), (-1.0,)], "q double")
     kept = custom.filter_rows(df, "q", lambda s: s > 0).collect()

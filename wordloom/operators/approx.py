@@ -6,8 +6,9 @@ the data and a hot group costs no more than any other.
 
 * Distinct words: HyperLogLog sketches (``hll_sketch_agg``) per group; the
   overall count is the union of the group sketches, so tokens are scanned once.
-* Top words: the frequent-items sketch behind ``approx_top_k``; its count
-  error is at most about ``3.5 / max_items_tracked`` of the token total.
+* Top words: the frequent-items sketch behind ``approx_top_k``, one per bucket
+  of words; its count error is at most about ``3.5 / max_items_tracked`` of the
+  bucket's tokens.
 """
 
 from __future__ import annotations
@@ -15,10 +16,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordloom.operators.frequency import top_words
+
 # log2 of HLL buckets: 2**14 buckets give about 0.8% relative standard error.
 HLL_LG_K = 14
 # Items the frequent-items sketch tracks; bounds the count error (see above).
-TOP_K_TRACKED = 65536
+TOP_K_TRACKED = 8192
+# Buckets of words with a sketch each.
+TOP_K_BUCKETS = 16
 
 
 def approx_distinct_by(tokens: DataFrame, by: str, column: str = "word") -> DataFrame:
@@ -33,13 +38,13 @@ def approx_distinct_by(tokens: DataFrame, by: str, column: str = "word") -> Data
 
 
 def approx_top_words(tokens: DataFrame, k: int = 10, column: str = "word") -> DataFrame:
-    """``rank, word, est_count`` of the ``k`` most frequent values of ``column``."""
-    top = tokens.agg(
-        F.expr(f"approx_top_k({column}, {int(k)}, {TOP_K_TRACKED})").alias("_top")
-    )
-    ranked = top.select(F.posexplode("_top").alias("_pos", "_item"))
-    return ranked.select(
-        (F.col("_pos") + 1).cast("bigint").alias("rank"),
-        F.col("_item.item").alias("word"),
-        F.col("_item.count").cast("bigint").alias("est_count"),
-    )
+    """``rank, word, est_count`` of the ``k`` most frequent values of ``column``.
+
+    Words are dealt into buckets by hash, each with a sketch of its own, so no
+    task merges the sketches of all others.
+    """
+    bucket = F.pmod(F.xxhash64(column), F.lit(TOP_K_BUCKETS)).alias("_bucket")
+    top = F.expr(f"approx_top_k({column}, {int(k)}, {TOP_K_TRACKED})").alias("_top")
+    items = tokens.groupBy(bucket).agg(top).select(F.explode("_top").alias("_item"))
+    words = items.select(F.col("_item.item").alias("word"), F.col("_item.count").cast("bigint").alias("count"))
+    return top_words(words, k).withColumnRenamed("count", "est_count")

@@ -7,9 +7,8 @@ rows, and none of them gathers a group into one task:
 * :func:`map_column`      - Series -> Series scalar function on a column.
 * :func:`map_rows`        - DataFrame batches -> DataFrame batches.
 * :func:`filter_rows`     - keep rows where a Series -> bool function holds.
-* :func:`aggregate_groups`- a decomposable Series -> scalar aggregate per
-  group, applied to size-bounded slices of each group first and to their
-  results second.
+* :func:`aggregate_groups`- a Series -> scalar aggregate per group with a
+  function that merges two results.
 * :func:`fold_by_key`     - a fold with a zero value, an add step and a merge
   step: partial states per partition, merged per key.
 
@@ -25,11 +24,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.operators.joins import broadcast_if_small
-
-# Most rows one call of a user aggregate receives.
-ROWS_PER_SLICE = 1_000_000
-
 
 def map_column(
     df: DataFrame, column: str, func: Callable[[pd.Series], pd.Series], return_type: str
@@ -68,44 +62,25 @@ def aggregate_groups(
     by: str,
     column: str,
     func: Callable[[pd.Series], float],
+    merge: Callable[[float, float], float],
     result: str = "result",
-    rows_per_slice: int = ROWS_PER_SLICE,
-    salt_key: str | None = None,
 ) -> DataFrame:
-    """A user aggregate ``func`` (Series -> float) per group, skew-safe.
-
-    ``func`` must be decomposable: applying it to the results of sub-groups
-    gives the result of the whole group (sums, maxima, counts...). Group sizes
-    are counted first (a cheap partial aggregate); a group of ``n`` rows is cut
-    into ``ceil(n / rows_per_slice)`` slices by a hash of ``salt_key`` (or of
-    every column), ``func`` runs once per slice, then once more over the slice
-    results of each group. No call ever sees more than about
-    ``rows_per_slice`` rows, however large one group is. When every group
-    fits one slice, ``func`` runs once per group.
+    """A user aggregate per group: ``func`` on some of a group's values, ``merge`` on two results.
+
+    ``merge`` must give what ``func`` would give on both sets of values
+    together, in any order. Each partition reduces its own rows batch by batch
+    and sends one number per group, whatever the size of a group.
     """
 
-    def reduce(values: pd.Series) -> float:
-        return func(values)
+    def join(a: tuple, b: tuple) -> tuple:
+        if a[0] is None or b[0] is None:
+            return b if a[0] is None else a
+        return (merge(a[0], b[0]),)
+
+    def add(state: tuple, rows: pd.DataFrame) -> tuple:
+        return join(state, (func(rows[column]),))
 
-    agg = F.pandas_udf(reduce, "double")
-    # One row per group; checkpointed so the size checks below and the
-    # aggregation reuse it instead of counting the input again.
-    sizes = (
-        df.groupBy(by)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .select(
-            F.col(by).alias("_group"),
-            F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_slice))).alias("_slices"),
-        )
-        .checkpoint()
-    )
-    if (sizes.agg(F.max("_slices")).first()[0] or 1) == 1:
-        return df.groupBy(by).agg(agg(F.col(column)).alias(result))
-    sized = df.join(broadcast_if_small(sizes), F.col(by).eqNullSafe(F.col("_group")))
-    salt_on = [F.col(salt_key)] if salt_key else [F.col(c) for c in df.columns]
-    salted = sized.withColumn("_salt", F.pmod(F.xxhash64(*salt_on), F.col("_slices")))
-    partial = salted.groupBy(by, "_salt").agg(agg(F.col(column)).alias("_part"))
-    return partial.groupBy(by).agg(agg(F.col("_part")).alias(result))
+    return fold_by_key(df, by, [column], (None,), add, join, f"{result} double")
 
 
 def fold_by_key(

@@ -8,6 +8,8 @@ from partial aggregates (or salted sub-groups for user aggregates).
 
 from __future__ import annotations
 
+import operator
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,8 +96,8 @@ def _total(values: pd.Series) -> float:
 
 def grouped_udaf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """User aggregate per category: the sum of amounts (0.0 when none)."""
-    f = facts(spark, tables_dir).select("fact_id", "category", "amount")
-    return custom.aggregate_groups(f, "category", "amount", _total, salt_key="fact_id")
+    f = facts(spark, tables_dir).select("category", "amount")
+    return custom.aggregate_groups(f, "category", "amount", _total, merge=operator.add)
 
 
 def _fold_add(state: tuple, rows: pd.DataFrame) -> tuple:
