@@ -32,6 +32,8 @@ COORDINATES = BANDS * ROWS
 LEAST_AGREEMENT = 0.74
 #: Documents of a large bucket that are compared at a time.
 BLOCK = 1000
+#: Bytes of text that are signed at a time; every word takes some hundred bytes meanwhile.
+SIGNED_BYTES = 2 << 20
 
 SIGNATURES = "doc_id long, signature binary, bands array<long>"
 
@@ -99,7 +101,7 @@ def signatures(docs: DataFrame) -> DataFrame:
     """Signature and band keys of each document; both are null for a text without words."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, SIGNED_BYTES):
             key, rows = shingles(*words_of(batch.column("text")))
             signed = dart_signatures(key, rows, batch.num_rows)
             bands = np.zeros((len(signed), BANDS), np.uint64)

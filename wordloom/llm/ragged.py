@@ -16,11 +16,11 @@ import pyarrow.compute as pc
 SLICE_BYTES = 16 << 20
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """Split batches so that each holds about ``SLICE_BYTES`` of text (one row at least)."""
+def text_slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Split batches so that each holds about ``size`` bytes of ``text`` (one row at least)."""
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
-        steps = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
+        sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+        steps = np.cumsum(sizes, dtype=np.int64) // size
         starts = np.flatnonzero(np.diff(steps, prepend=-1))
         for start, end in zip(starts, [*starts[1:], len(sizes)]):
             yield batch.slice(start, end - start)
