@@ -32,6 +32,20 @@ def word_count_text_files(
     return fq.word_count(read_lines(spark, paths), profile_name=profile_name)
 
 
+def stage_counts_text_files(
+    spark: SparkSession, paths: str | list[str], profile_name: str = "unicode"
+) -> DataFrame:
+    """Lines, raw tokens, clean tokens and distinct words of plain text files."""
+    return fq.stage_counts(read_lines(spark, paths), profile_name=profile_name)
+
+
+def summary_text_files(
+    spark: SparkSession, paths: str | list[str], profile_name: str = "unicode"
+) -> DataFrame:
+    """Vocabulary size and most frequent word of plain text files."""
+    return fq.corpus_summary(word_count_text_files(spark, paths, profile_name))
+
+
 def word_count_unicode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequency table of the whole corpus, unicode profile."""
     return _counts(spark, tables_dir, "unicode")
@@ -177,6 +191,9 @@ def top_words_per_file(spark: SparkSession, tables_dir: str, k: int = 10) -> Dat
     return top.select("file_id", "rank", "word", "count")
 
 
+# Jobs that take (spark, paths of text files).
+TEXT_JOBS = ("stage_counts_text_files", "summary_text_files", "word_count_text_files")
+
 # Jobs of this module that take (spark, tables_dir).
 JOBS = (
     "corpus_size",

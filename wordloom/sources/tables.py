@@ -42,8 +42,3 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_output_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder below the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/wordloom/{job}/{uuid.uuid4().hex}"
-
-
-def state_dir(spark: SparkSession, job: str, name: str) -> str:
-    """A stable folder below the shared folder for a job's persistent state."""
-    return f"{shared_dir(spark)}/wordloom/{job}/{name}"
