@@ -36,8 +36,8 @@ CLASSES = (
 COMMON_WORDS = 40
 #: What each document adds to its language's histograms, whatever its length.
 DOCUMENT_WEIGHT = 1_000_000
-#: Languages with a smaller share of the documents have no reference of their own.
-LEAST_SHARE = 0.01
+#: Languages of fewer documents have no reference: a few texts do not tell what is usual.
+LEAST_DOCUMENTS = 20
 #: Largest distances, and the words a document needs for each test.
 CHAR_DISTANCE, CHAR_WORDS = 0.32, 50
 WORD_DISTANCE, WORD_WORDS = 0.34, 100
@@ -171,17 +171,17 @@ def language_references(docs: DataFrame) -> dict[str, Reference]:
 
 
 def frequent_languages(docs: DataFrame) -> list[str]:
-    """Languages that have at least ``LEAST_SHARE`` of the documents, so 100 at most."""
-    least = LEAST_SHARE * docs.count()
+    """Languages that have at least ``LEAST_DOCUMENTS`` documents, however many others there are."""
     counts = docs.where("lang is not null").groupBy("lang").count()
-    return sorted(row.lang for row in counts.where(F.col("count") >= least).collect())
+    return sorted(row.lang for row in counts.where(F.col("count") >= LEAST_DOCUMENTS).collect())
 
 
 def measure(docs: DataFrame, references: dict[str, Reference]) -> DataFrame:
     """Each row of ``docs`` (with ``text`` and ``lang``) as ``row``, the text's counts and distances.
 
-    A document whose language has no reference takes the nearest one; without
-    any reference the distances are 0. A null text counts as an empty one.
+    A document that names no language takes the nearest reference. The distances
+    are 0 for a language without a reference, as no other can judge it. A null
+    text counts as an empty one.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,24 +212,25 @@ def distances(
     measured: Measured, langs: pa.Array, references: dict[str, Reference]
 ) -> tuple[np.ndarray, np.ndarray]:
     """Character and word distance of each text to its language's reference."""
-    n = len(langs)
-    if not references:
-        return np.zeros(n), np.zeros(n)
-    classes = measured.char_classes()
-    total = np.diff(measured.offsets)
-    by_lang = []
-    for reference in references.values():
+    classes, rows = measured.char_classes(), row_of(measured.offsets)
+    own = pc.index_in(langs, pa.array(list(references), pa.string()))
+    own = pc.fill_null(own, -1).to_numpy(zero_copy_only=False)
+    unnamed = langs.is_null().to_numpy(zero_copy_only=False)
+    found, nearest = np.zeros((2, len(langs))), np.full(len(langs), np.inf)
+    for k, reference in enumerate(references.values()):
+        judged = (own == k) | unnamed
+        if not judged.any():
+            continue
         place = pc.index_in(measured.words, pa.array(reference.words, measured.words.type))
         place = pc.fill_null(place, len(reference.words)).to_numpy(zero_copy_only=False)
-        bins = len(reference.words) + 1
-        key = row_of(measured.offsets) * bins + place[measured.codes]
-        words = np.bincount(key, minlength=n * bins).reshape(n, bins)
-        by_lang.append((js_distance(classes, reference.classes), js_distance(words, reference.counts)))
-    by_lang = np.array(by_lang)
-    own = pc.fill_null(pc.index_in(langs, pa.array(list(references))), -1).to_numpy(zero_copy_only=False)
-    nearest = by_lang.sum(axis=1).argmin(axis=0)
-    chosen = by_lang[np.where(own >= 0, own, nearest), :, np.arange(n)]
-    return np.where(total > 0, chosen[:, 0], 0.0), np.where(total > 0, chosen[:, 1], 0.0)
+        bins, inside = len(reference.words) + 1, judged[rows]
+        key = (np.cumsum(judged) - 1)[rows[inside]] * bins + place[measured.codes[inside]]
+        words = np.bincount(key, minlength=judged.sum() * bins).reshape(-1, bins)
+        both = np.stack([js_distance(classes[judged], reference.classes), js_distance(words, reference.counts)])
+        nearer = both.sum(axis=0) < nearest[judged]
+        texts = np.flatnonzero(judged)[nearer]
+        found[:, texts], nearest[texts] = both[:, nearer], both.sum(axis=0)[nearer]
+    return found[0], found[1]
 
 
 def judge(measures: DataFrame) -> DataFrame:
