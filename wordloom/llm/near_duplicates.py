@@ -5,7 +5,7 @@ weight, and hashed darts fall into it at the same places in every document.
 A document keeps, for each coordinate of its signature, the earliest dart that
 hit its own regions. Two documents agree in a coordinate with a probability
 equal to their weighted Jaccard similarity. Documents that agree in a whole
-band of coordinates are candidates, and the whole signatures decide.
+band of coordinates are candidates, and their shingles decide.
 """
 
 from __future__ import annotations
@@ -16,22 +16,21 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.llm.ragged import binary_array, mix, text_slices, words_of
+from wordloom.llm.ragged import binary_array, mix, sum_rows, text_slices, words_of
 from wordloom.llm.storage import stored
 from wordloom.sources.tables import fresh_output_dir, read_table
 
 SHINGLE_WORDS = 5
+SIMILARITY = 0.8
 #: Coordinates of a signature, in bands of so many rows. At similarity 0.8 a
 #: pair meets in at least one band with a probability above 0.9999.
 BANDS, ROWS = 25, 5
 COORDINATES = BANDS * ROWS
-#: Least share of equal coordinates: similarity 0.8 less 1.7 standard errors.
-LEAST_AGREEMENT = 0.74
-#: Documents of a large bucket that are compared at a time.
-BLOCK = 1000
+#: Documents of a large bucket that are compared with as many others at a time.
+BLOCK = 500
 #: Bytes of text that are signed at a time; every word takes some hundred bytes meanwhile.
 SIGNED_BYTES = 2 << 20
 
@@ -53,6 +52,20 @@ def shingles(codes: np.ndarray, words: pa.Array, offsets: np.ndarray) -> tuple[n
     return key, rows
 
 
+def as_sets(elements: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Elements of each row, in row order, with equal ones told apart by their number.
+
+    So the sets of two rows share as many elements as their multisets do.
+    """
+    order = np.lexsort((elements, rows))
+    elements, rows = elements[order], rows[order]
+    new = np.ones(len(elements), bool)
+    new[1:] = (elements[1:] != elements[:-1]) | (rows[1:] != rows[:-1])
+    starts = np.flatnonzero(new)
+    copy = np.arange(len(elements)) - np.repeat(starts, np.diff([*starts, len(elements)]))
+    return mix(elements, copy + 1), rows
+
+
 def dart_signatures(elements: np.ndarray, rows: np.ndarray, n_rows: int, k: int = COORDINATES) -> np.ndarray:
     """Signature of each row's multiset of 64-bit elements, one row of ``k`` 32-bit darts.
 
@@ -62,13 +75,7 @@ def dart_signatures(elements: np.ndarray, rows: np.ndarray, n_rows: int, k: int
     drawn; a row with an empty coordinate is done again with twice the limit,
     which leaves its earlier darts where they were.
     """
-    order = np.lexsort((elements, rows))
-    elements, rows = elements[order], rows[order]
-    new = np.ones(len(elements), bool)
-    new[1:] = (elements[1:] != elements[:-1]) | (rows[1:] != rows[:-1])
-    starts = np.flatnonzero(new)
-    copy = np.arange(len(elements)) - np.repeat(starts, np.diff([*starts, len(elements)]))
-    regions = mix(elements, copy + 1)
+    regions, rows = as_sets(elements, rows)
     sizes = np.bincount(rows, minlength=n_rows)
     limit = k * (np.log(k) + 2) / np.maximum(sizes, 1)
     signature = np.zeros((n_rows, k), np.uint32)
@@ -121,24 +128,26 @@ def signatures(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), text).mapInArrow(sign, SIGNATURES)
 
 
-def agreeing(pairs: DataFrame) -> DataFrame:
-    """Mark pairs (``left``, ``right``, two signatures) as ``similar`` by their share of equal darts."""
+def shingle_sets(docs: DataFrame) -> DataFrame:
+    """Hashes of each document's shingles, as ``doc_id, shingles``; repeated ones count apart."""
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b = (
-                np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(-1, COORDINATES)
-                for c in ("left_signature", "right_signature")
-            )
-            similar = pa.array((a == b).mean(axis=1) >= LEAST_AGREEMENT)
-            columns = [batch.column("left"), batch.column("right"), similar]
-            yield pa.RecordBatch.from_arrays(columns, ["left", "right", "similar"])
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, SIGNED_BYTES):
+            elements, rows = as_sets(*shingles(*words_of(batch.column("text"))))
+            offsets = pa.array(np.searchsorted(rows, np.arange(batch.num_rows + 1)), pa.int32())
+            lists = pa.ListArray.from_arrays(offsets, pa.array(elements.astype(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["doc_id", "shingles"])
 
-    return pairs.mapInArrow(compare, "left long, right long, similar boolean")
+    return docs.mapInArrow(collect, "doc_id long, shingles array<long>")
 
 
-def similar_links(distinct: DataFrame, folder: str) -> DataFrame:
-    """Links between similar documents among ``distinct`` (``doc_id, signature, bands``).
+def enough_shared(shared: Column | np.ndarray, sizes: Column | np.ndarray) -> Column | np.ndarray:
+    """Whether sets of ``sizes`` elements together reach the least similarity by those they share."""
+    return shared * (1 + SIMILARITY) >= sizes * SIMILARITY - 1e-9
+
+
+def similar_links(docs: DataFrame, distinct: DataFrame, folder: str) -> DataFrame:
+    """Links between similar documents among ``distinct`` (``doc_id, bands``), with texts from ``docs``.
 
     In each bucket of a band every document is compared with the bucket's
     centre: the one that meets most others over all its buckets, which in a
@@ -148,6 +157,9 @@ def similar_links(distinct: DataFrame, folder: str) -> DataFrame:
     entries = distinct.select(F.posexplode("bands").alias("band", "key"), F.col("doc_id").alias("left"))
     sizes = entries.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
     entries = stored(entries.join(sizes, ["band", "key"]), f"{folder}/buckets")
+    texts = docs.select(F.col("doc_id").cast("long"), "text").where("text is not null")
+    texts = texts.join(entries.select(F.col("left").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    sets = stored(shingle_sets(texts.distinct()), f"{folder}/shingles")
     degrees = entries.groupBy("left").agg(F.sum("n").alias("degree"))
     entries = entries.drop("n").join(degrees, "left")
     centre = F.max(F.struct("degree", (-F.col("left")).alias("id"))).alias("centre")
@@ -155,42 +167,61 @@ def similar_links(distinct: DataFrame, folder: str) -> DataFrame:
     centres = centres.select("band", "key", (-F.col("centre.id")).alias("right"))
     met = stored(entries.join(centres, ["band", "key"]).where("left != right"), f"{folder}/met")
 
-    signed = distinct.select("doc_id", "signature")
     pairs = met.select("left", "right").distinct()
-    pairs = pairs.join(signed.toDF("left", "left_signature"), "left")
-    pairs = pairs.join(signed.toDF("right", "right_signature"), "right")
-    compared = stored(agreeing(pairs), f"{folder}/compared")
-    unlike = met.join(compared.where("not similar"), ["left", "right"]).select("band", "key", "left")
-    rest = links_in_buckets(unlike.join(signed.toDF("left", "signature"), "left"))
+    pairs = pairs.join(sets.toDF("left", "a"), "left").join(sets.toDF("right", "b"), "right")
+    similar = enough_shared(F.size(F.array_intersect("a", "b")), F.size("a") + F.size("b"))
+    compared = stored(pairs.select("left", "right", similar.alias("similar")), f"{folder}/compared")
+    members = met.join(compared, ["left", "right"]).withColumn("unlike", ~F.col("similar"))
+    members = members.select("band", "key", "left", "unlike")
+    rest = links_in_buckets(stored(members.where("unlike"), f"{folder}/members"), sets)
     links = compared.where("similar").select("left", "right").union(rest)
     return stored(links.distinct(), f"{folder}/links")
 
 
-def links_in_buckets(entries: DataFrame) -> DataFrame:
-    """All similar pairs within each bucket of ``entries`` (``band, key, left, signature``).
+def links_in_buckets(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links of all documents ``unlike`` their bucket's centre among ``members``.
 
-    A bucket is dealt into blocks of about ``BLOCK`` documents, and each pair of
-    blocks is compared by one group, so no task holds a whole large bucket and
-    only similar pairs become rows.
+    ``members`` has ``band, key, left, unlike``. Each unlike document is compared
+    with all others of its bucket. Those like the centre are linked through it,
+    so one link to any of them is enough. A bucket is dealt into blocks of about
+    ``BLOCK`` documents, and each pair of blocks is compared by one group, so no
+    task holds a whole large bucket and only links become rows.
     """
-    sizes = entries.groupBy("band", "key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("left"), F.col("blocks")).cast("int")
-    dealt = entries.join(sizes, ["band", "key"]).withColumn("own", own)
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    dealt = dealt.withColumns({"a": F.least("own", "other"), "b": F.greatest("own", "other")})
+    blocks = F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")
+    asking = F.ceil(F.count_if("unlike") / BLOCK).cast("int").alias("asking")
+    sizes = members.groupBy("band", "key").agg(blocks, asking).where("asking > 0")
+    dealt = members.join(sizes, ["band", "key"])
+
+    def block(n: str) -> Column:
+        return F.pmod(F.xxhash64("left"), F.col(n)).cast("int")
+
+    def every(n: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+
+    same = "band", "key", "left", "unlike"
+    asks = dealt.where("unlike").withColumns({"asks": F.lit(True), "a": block("asking"), "b": every("blocks")})
+    answers = dealt.withColumns({"asks": F.lit(False), "a": every("asking"), "b": block("blocks")})
+    dealt = asks.union(answers).select(*same, "asks", "a", "b")
 
     def compare(key: tuple, rows: pa.Table) -> pa.Table:
-        ids = rows.column("left").to_numpy()
-        signature = np.frombuffer(b"".join(rows.column("signature").to_pylist()), np.uint32)
-        signature = signature.reshape(-1, COORDINATES)
+        ids, unlike, asks = (rows.column(c).to_numpy() for c in ("left", "unlike", "asks"))
+        lists = rows.column("shingles").combine_chunks()
+        offsets = lists.offsets.to_numpy().astype(np.int64)
+        offsets -= offsets[0]
+        codes = np.unique(lists.flatten().to_numpy(), return_inverse=True)[1]
+        sizes, own = np.diff(offsets), np.zeros(len(codes), bool)
         left, right = [ids[:0]], [ids[:0]]
-        for i in range(1, len(ids)):
-            same = ids[:i][(signature[:i] == signature[i]).mean(axis=1) >= LEAST_AGREEMENT]
-            left.append(np.full(len(same), ids[i]))
-            right.append(same)
+        for i in np.flatnonzero(asks):
+            mine = codes[offsets[i] : offsets[i + 1]]
+            own[mine] = True
+            similar = enough_shared(sum_rows(own[codes].astype(np.int64), offsets), sizes + sizes[i]) & ~asks
+            own[mine] = False
+            found = [*ids[similar & unlike & (ids < ids[i])], *ids[similar & ~unlike][:1]]
+            left.append(np.full(len(found), ids[i]))
+            right.append(np.array(found, np.int64))
         return pa.table({"left": np.concatenate(left), "right": np.concatenate(right)})
 
-    groups = dealt.select("band", "key", "a", "b", "left", "signature").groupBy("band", "key", "a", "b")
+    groups = dealt.join(sets.toDF("left", "shingles"), "left").groupBy("band", "key", "a", "b")
     return groups.applyInArrow(compare, "left long, right long")
 
 
@@ -221,16 +252,16 @@ def near_duplicate_classes(docs: DataFrame, folder: str) -> DataFrame:
 
     Documents whose five-word shingles have a weighted Jaccard similarity of
     0.8 or more are linked, and linked documents share a class, named by its
-    smallest ``doc_id``. The similarity is that of the signatures, whose
-    standard error at 0.8 is 0.036. A text without words (null, empty) is a class
+    smallest ``doc_id``. Signatures only find the pairs to compare; a pair at 0.8
+    is missed with a probability below 0.0001. A text without words (null, empty) is a class
     of its own; a null ``doc_id`` has a null class; other columns are ignored.
     """
     signed = signatures(docs).withColumn("copy", F.xxhash64("signature", "bands"))
     signed = stored(signed, f"{folder}/signatures")
     with_words = signed.where("signature is not null and doc_id is not null")
-    first = F.min(F.struct("doc_id", "signature", "bands")).alias("first")
+    first = F.min(F.struct("doc_id", "bands")).alias("first")
     distinct = stored(with_words.groupBy("copy").agg(first), f"{folder}/distinct").select("copy", "first.*")
-    classes = components(similar_links(distinct, folder), folder)
+    classes = components(similar_links(docs, distinct, folder), folder)
     classes = distinct.select("copy", "doc_id").join(classes, "doc_id", "left")
     classes = classes.select("copy", F.coalesce("class_id", "doc_id").alias("class_id"))
     grouped = with_words.select("doc_id", "copy").join(classes, "copy").drop("copy")
