@@ -152,7 +152,7 @@ def similar_links(docs: DataFrame, distinct: DataFrame, folder: str) -> DataFram
     In each bucket of a band every document is compared with the bucket's
     centre: the one that meets most others over all its buckets, which in a
     group of edited copies is the text they stem from. Only those unlike it are
-    then compared with each other.
+    then compared with all others of the bucket.
     """
     entries = distinct.select(F.posexplode("bands").alias("band", "key"), F.col("doc_id").alias("left"))
     sizes = entries.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
@@ -173,7 +173,7 @@ def similar_links(docs: DataFrame, distinct: DataFrame, folder: str) -> DataFram
     compared = stored(pairs.select("left", "right", similar.alias("similar")), f"{folder}/compared")
     members = met.join(compared, ["left", "right"]).withColumn("unlike", ~F.col("similar"))
     members = members.select("band", "key", "left", "unlike")
-    rest = links_in_buckets(stored(members.where("unlike"), f"{folder}/members"), sets)
+    rest = links_in_buckets(stored(members, f"{folder}/members"), sets)
     links = compared.where("similar").select("left", "right").union(rest)
     return stored(links.distinct(), f"{folder}/links")
 
