@@ -68,3 +68,12 @@ def test_archives_store_repeated_pages_once(spark, folder):
         assert page_id == 3 or records[page_id].payload == data
     chosen = web_archive.read_records(index.where("url = 'http://a/5'")).collect()
     assert [r.page_id for r in chosen] == [5]
+
+
+def test_each_html_of_a_page_id_is_archived(spark, folder):
+    pages = [(1, "a"), (2, "b"), (3, "a"), (3, "b"), (4, "a"), (4, "c")]
+    rows = [(page_id, "u", letter * 200) for page_id, letter in pages]
+    index = web_archive.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), folder)
+    found = {(r.page_id, r.refers_to, r.payload[:1]) for r in web_archive.read_records(index).collect()}
+    assert index.count() == len(rows)
+    assert found == {(1, None, b"a"), (2, None, b"b"), (3, 1, b""), (3, 2, b""), (4, 1, b""), (4, None, b"c")}

@@ -95,8 +95,8 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     large = digests.where((F.col("size") >= REVISIT_BYTES) & F.col("page_id").isNotNull())
     first = large.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n"))
     repeated = large.join(first.where("n > 1").drop("n"), "digest").where("page_id > refers_to")
-    repeated = repeated.select("page_id", "refers_to").distinct()
-    records = page.join(repeated, "page_id", "left").withColumn("digest", F.sha2("payload", 256))
+    repeated = repeated.select("page_id", "digest", "refers_to").distinct()
+    records = page.withColumn("digest", F.sha2("payload", 256)).join(repeated, ["page_id", "digest"], "left")
     target = mounted_path(folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
