@@ -77,3 +77,10 @@ def test_each_html_of_a_page_id_is_archived(spark, folder):
     found = {(r.page_id, r.refers_to, r.payload[:1]) for r in web_archive.read_records(index).collect()}
     assert index.count() == len(rows)
     assert found == {(1, None, b"a"), (2, None, b"b"), (3, 1, b""), (3, 2, b""), (4, 1, b""), (4, None, b"c")}
+
+
+def test_size_and_digest_are_those_of_the_payload_read():
+    """The digest written into the record is wrong on purpose."""
+    page = {"page_id": 1, "url": "u", "refers_to": None, "payload": b"text", "digest": "wrong"}
+    found = web_archive.parse_record(web_archive.warc_record(page))
+    assert (found["payload_bytes"], found["payload_digest"]) == (4, hashlib.sha256(b"text").hexdigest())

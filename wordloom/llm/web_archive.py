@@ -65,18 +65,26 @@ def warc_record(page: dict) -> bytes:
 
 
 def parse_record(data: bytes) -> dict:
-    """Fields and payload of one gzip member that ``warc_record`` made."""
+    """Fields and payload of one gzip member that ``warc_record`` made.
+
+    Size and digest are those of the payload found; only a revisit, which has
+    none, takes them from its fields.
+    """
     head, _, rest = zlib.decompress(data, 31).partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     number = lambda name: int(fields[name]) if name in fields else None
+    payload = rest[: number("Content-Length")]
+    size, digest = len(payload), hashlib.sha256(payload).hexdigest()
+    if fields["WARC-Type"] == "revisit":
+        size, digest = number("X-Payload-Length"), fields["WARC-Payload-Digest"].removeprefix("sha256:")
     return {
         "page_id": number("X-Page-ID"),
         "url": fields["WARC-Target-URI"],
         "record_type": fields["WARC-Type"],
         "refers_to": number("X-Refers-To-Page-ID"),
-        "payload_bytes": number("X-Payload-Length"),
-        "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha256:"),
-        "payload": rest[: number("Content-Length")],
+        "payload_bytes": size,
+        "payload_digest": digest,
+        "payload": payload,
     }
 
 
