@@ -96,6 +96,7 @@ class PieceEncoder:
         if any(" " in token.decode(errors="replace").lstrip(" ") for token in tokens):
             raise ValueError(f"{path} has pieces that go on after a space")
         self.vocabulary = Vocabulary(tokens)
+        self.space = self.model.piece_to_id("▁")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         private = map(chr, range(0xE000, 0xF8FF))
@@ -103,6 +104,7 @@ class PieceEncoder:
         split = pc.split_pattern(pc.replace_substring_regex(texts, "([^ ]) ", rf"\1{cut} "), cut)
         chunks = split.flatten().dictionary_encode()
         found = self.model.encode([chunk[1:] for chunk in chunks.dictionary.to_pylist()], num_threads=1)
+        found = [ids or [self.space] for ids in found]  # a chunk that is one space ends its text
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         ids = np.array([i for one in found for i in one], np.uint32)
         codes = chunks.indices.to_numpy(zero_copy_only=False)
