@@ -55,6 +55,7 @@ def test_equals_walking_token_by_token(spark, documents, odd_rows, monkeypatch):
     rows = odd_rows + [(100 + i, "  ".join(words[i:]) + " \t\n".join(words[:i])) for i in range(len(words))]
     rows += [(200, " "), (201, "\x00a"), (202, "a▁b"), (203, "<|endoftext|>"), (204, " b")]
     monkeypatch.setattr(alignment, "MOST_KNOWN", 20)
+    monkeypatch.setattr(alignment, "MOST_LINKS", 6)
     folder = fresh_output_dir(spark, "tests")
     docs = documents(rows)
     docs.write.parquet(f"{folder}/documents.parquet")

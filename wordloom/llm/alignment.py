@@ -14,10 +14,9 @@ from __future__ import annotations
 
 import hashlib
 import os
-from array import array
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +32,11 @@ from wordloom.llm.web_archive import mounted_path
 from wordloom.sources.tables import fresh_output_dir, read_table
 
 #: Bytes of text that are aligned in one step.
-STEP_BYTES = 4 << 20
-#: Windows a task remembers, and the most tokens of one that is remembered.
-MOST_KNOWN, MOST_TOKENS = 500_000, 64
+STEP_BYTES = 2 << 20
+#: Windows that a task remembers.
+MOST_KNOWN = 300_000
+#: Links of a group that are written out one by one.
+MOST_LINKS = 1000
 
 ALIGNED = (
     "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
@@ -106,54 +107,91 @@ class PieceEncoder:
         found = self.model.encode([chunk[1:] for chunk in chunks.dictionary.to_pylist()], num_threads=1)
         found = [ids or [self.space] for ids in found]  # a chunk that is one space ends its text
         lengths = np.fromiter(map(len, found), np.int64, len(found))
-        ids = np.array([i for one in found for i in one], np.uint32)
+        ids = np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum()))
         codes = chunks.indices.to_numpy(zero_copy_only=False)
         offsets = split.offsets.to_numpy().astype(np.int64)
         flat = gather(ids, (np.cumsum(lengths) - lengths)[codes], lengths[codes])
         return flat, sum_rows(lengths[codes], offsets - offsets[0])
 
 
-class WindowAligner:
-    """Aligns windows of token ids, each distinct one once."""
+class KnownWindows:
+    """Windows of token ids that a task has aligned, with their groups and linked pairs."""
 
     def __init__(self, a: Vocabulary, b: Vocabulary):
         self.a, self.b = a, b
+        #: Each id in decimal with room for the mark after it.
+        self.shown = Vocabulary([b"%d," % i for i in range(max(len(a.lengths), len(b.lengths)))])
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[tuple[bytes, bytes], int] = {}
-        self.texts: list[str] = []
-        self.sizes, self.pairs, self.times = array("q"), array("q"), array("q")
-
-    def window(self, key: tuple[bytes, bytes]) -> int:
-        """Number of a window of ids, which is aligned if it is new."""
-        number = self.known.get(key)
-        if number is None:
-            number = self._align(*(np.frombuffer(ids, np.uint32) for ids in key))
-            if len(key[0]) + len(key[1]) <= 4 * MOST_TOKENS:
-                self.known[key] = number
-        return number
-
-    def _align(self, a: np.ndarray, b: np.ndarray) -> int:
+        self.numbers: dict[bytes, int] = {}
+        #: Per window: its groups as text; the number of groups, of links, and of entries of ``pairs`` and ``times``.
+        self.texts: list[bytes] = []
+        self.sizes = np.zeros((3, 0), np.int64)
+        self.pairs, self.times = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def find(self, ids_a: np.ndarray, starts_a: np.ndarray, ids_b: np.ndarray, starts_b: np.ndarray) -> np.ndarray:
+        """Number of each window, given both sides' ids and the first token of each window.
+
+        A window's key holds the ids of both sides, those of the second one raised.
+        """
+        if len(self.numbers) > MOST_KNOWN:
+            self.forget()
+        sizes_a, sizes_b = np.diff(starts_a, append=len(ids_a)), np.diff(starts_b, append=len(ids_b))
+        both = np.empty(len(ids_a) + len(ids_b), np.uint32)
+        both[np.arange(len(ids_a)) + np.repeat(starts_b, sizes_a)] = ids_a
+        both[np.arange(len(ids_b)) + np.repeat(starts_a + sizes_a, sizes_b)] = ids_b + np.uint32(len(self.a.lengths))
+        data, bounds = both.tobytes(), [*(4 * (starts_a + starts_b)).tolist(), 4 * len(both)]
+        keys = [data[i:j] for i, j in zip(bounds, bounds[1:])]
+        before = len(self.texts)
+        new = {key: i for i, key in enumerate(keys) if key not in self.numbers}
+        self.numbers.update(zip(new, range(before, before + len(new))))
+        if new:
+            chosen = np.fromiter(new.values(), np.int64, len(new))
+            self._align(
+                gather(ids_a, starts_a[chosen], sizes_a[chosen]), sizes_a[chosen],
+                gather(ids_b, starts_b[chosen], sizes_b[chosen]), sizes_b[chosen],
+            )
+        return np.fromiter(map(self.numbers.__getitem__, keys), np.int64, len(keys))
+
+    def _align(self, a: np.ndarray, sizes_a: np.ndarray, b: np.ndarray, sizes_b: np.ndarray) -> None:
+        """Align windows that lie end to end; both sides of each spell the same bytes."""
         ends_a, ends_b = np.cumsum(self.a.lengths[a]), np.cumsum(self.b.lengths[b])
         shared = np.intersect1d(ends_a, ends_b, assume_unique=True)
-        cuts_a = (np.searchsorted(ends_a, shared) + 1).tolist()
-        cuts_b = (np.searchsorted(ends_b, shared) + 1).tolist()
-        ids_a, ids_b = a.tolist(), b.tolist()
-        groups, links, linked = [], 0, Counter()
-        for i, end_a, j, end_b in zip([0, *cuts_a], cuts_a, [0, *cuts_b], cuts_b):
-            own_a, own_b = ids_a[i:end_a], ids_b[j:end_b]
-            groups.append(f"{','.join(map(str, own_a))}|{','.join(map(str, own_b))}")
-            links += len(own_a) * len(own_b)
-            times_b = Counter(own_b).items()
-            for x, times in Counter(own_a).items():
-                for y, more in times_b:
-                    linked[x * len(self.b.lengths) + y] += times * more
-        self.texts.append(";".join(groups))
-        self.sizes.extend((len(groups), links, len(linked)))
-        self.pairs.extend(linked.keys())
-        self.times.extend(linked.values())
-        return len(self.texts) - 1
+        last_a, last_b = np.searchsorted(ends_a, shared), np.searchsorted(ends_b, shared)
+        group_a, group_b = np.diff(last_a, prepend=-1), np.diff(last_b, prepend=-1)
+        first_a, first_b = last_a + 1 - group_a, last_b + 1 - group_b
+        groups = np.diff(np.searchsorted(last_a, np.cumsum(sizes_a) - 1), prepend=-1)
+        group_ends = np.concatenate([[0], np.cumsum(groups)])
+
+        ids = np.empty(len(a) + len(b), np.int64)
+        marks = np.full(len(ids), ord(","), np.uint8)
+        ids[np.arange(len(a)) + np.repeat(first_b, group_a)] = a
+        ids[np.arange(len(b)) + np.repeat(last_a + 1, group_b)] = b
+        marks[last_a + first_b], marks[last_a + last_b + 1] = ord("|"), ord(";")
+        text, lengths = self.shown.joined(ids), self.shown.lengths[ids]
+        text[np.cumsum(lengths) - 1] = marks
+        data, ends = text.tobytes(), np.cumsum(sum_rows(lengths, np.concatenate([[0], np.cumsum(sizes_a + sizes_b)])))
+        self.texts += [data[i:j] for i, j in zip([0, *ends.tolist()], ends.tolist())]
+
+        links = group_a * group_b
+        entries = np.where(links <= MOST_LINKS, links, 0)
+        group = np.repeat(np.arange(len(links)), entries)
+        place = np.arange(len(group)) - np.repeat(np.cumsum(entries) - entries, entries)
+        pairs = a[first_a[group] + place // group_b[group]].astype(np.int64) * len(self.b.lengths)
+        pairs += b[first_b[group] + place % group_b[group]]
+        times = np.ones(len(pairs), np.int64)
+        for i in np.flatnonzero(links > MOST_LINKS):  # each distinct pair of a long group once
+            own_a, times_a = np.unique(a[first_a[i] : last_a[i] + 1].astype(np.int64), return_counts=True)
+            own_b, times_b = np.unique(b[first_b[i] : last_b[i] + 1], return_counts=True)
+            at = int(entries[:i].sum())
+            entries[i] = len(own_a) * len(own_b)
+            pairs = np.insert(pairs, at, np.add.outer(own_a * len(self.b.lengths), own_b).ravel())
+            times = np.insert(times, at, np.multiply.outer(times_a, times_b).ravel())
+
+        sizes = [groups, sum_rows(links, group_ends), sum_rows(entries, group_ends)]
+        self.sizes = np.concatenate([self.sizes, sizes], axis=1)
+        self.pairs, self.times = np.concatenate([self.pairs, pairs]), np.concatenate([self.times, times])
 
 
 def faithful(texts: pa.Array, vocabulary: Vocabulary, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -192,7 +230,7 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         one, two = ByteEncoder(byte_file), PieceEncoder(piece_file)
         a, b = one.vocabulary, two.vocabulary
-        aligner = WindowAligner(a, b)
+        known = KnownWindows(a, b)
         for batch in text_slices(batches, STEP_BYTES):
             texts = pc.binary_join_element_wise("", pc.fill_null(batch.column("text"), ""), " ")
             (ids_a, n_a), (ids_b, n_b) = one.encode(texts), two.encode(texts)
@@ -201,45 +239,32 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
             ids_a, ids_b = ids_a[np.repeat(good, n_a)], ids_b[np.repeat(good, n_b)]
             n_a, n_b = n_a * good, n_b * good
             starts_a, starts_b = cut_windows(a, ids_a, b, ids_b)
-            bytes_a, bytes_b = ids_a.tobytes(), ids_b.tobytes()
-            bounds_a, bounds_b = ([*(4 * s).tolist(), len(ids) * 4] for s, ids in ((starts_a, ids_a), (starts_b, ids_b)))
-            if len(aligner.texts) > MOST_KNOWN:
-                aligner.forget()
-            keys = zip(
-                [bytes_a[i:j] for i, j in zip(bounds_a, bounds_a[1:])],
-                [bytes_b[i:j] for i, j in zip(bounds_b, bounds_b[1:])],
-            )
-            windows = np.fromiter(map(aligner.window, keys), np.int64, len(starts_a))
+            windows = known.find(ids_a, starts_a, ids_b, starts_b)
             ends = np.searchsorted(starts_a, np.concatenate([[0], np.cumsum(n_a)]))
-            yield aligned_rows(batch.column("doc_id"), n_a, n_b, aligner, windows, ends)
+            yield aligned_rows(batch.column("doc_id"), n_a, n_b, known, windows, ends)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(align, ALIGNED)
 
 
 def aligned_rows(
-    doc_ids: pa.Array, n_a: np.ndarray, n_b: np.ndarray, aligner: WindowAligner, windows: np.ndarray, ends: np.ndarray
+    doc_ids: pa.Array, n_a: np.ndarray, n_b: np.ndarray, known: KnownWindows, windows: np.ndarray, ends: np.ndarray
 ) -> pa.RecordBatch:
     """Rows of documents whose windows lie between consecutive ``ends``."""
-    n_groups, n_links, n_pairs = np.array(aligner.sizes, np.int64).reshape(-1, 3).T
-    first = np.cumsum(n_pairs) - n_pairs
-    chosen = first[windows], n_pairs[windows]
-    pairs, times = (gather(np.array(column, np.int64), *chosen) for column in (aligner.pairs, aligner.times))
-    rows = np.repeat(row_of(ends), chosen[1])
+    n_groups, n_links, n_pairs = known.sizes[:, windows]
+    numbers, bounds = windows.tolist(), ends.tolist()
+    texts = (b"".join(map(known.texts.__getitem__, numbers[i:j])) for i, j in zip(bounds, bounds[1:]))
+    digests = [hashlib.sha256(text[:-1]).hexdigest() if text else "" for text in texts]
+    pair_starts = np.cumsum(known.sizes[2]) - known.sizes[2]
+    pairs, times = (gather(v, pair_starts[windows], n_pairs) for v in (known.pairs, known.times))
+    rows = np.repeat(row_of(ends), n_pairs)
     order = np.lexsort((pairs, rows))
     pairs, rows = pairs[order], rows[order]
     new = np.flatnonzero(np.diff(pairs, prepend=-1) | np.diff(rows, prepend=-1))
     times = np.add.reduceat(times[order], new) if len(new) else times
     offsets = pa.array(np.searchsorted(rows[new], np.arange(len(ends))), pa.int32())
-    numbers, texts = windows.tolist(), aligner.texts
-    digests = [
-        hashlib.sha256(";".join(map(texts.__getitem__, numbers[i:j])).encode()).hexdigest() if j > i else ""
-        for i, j in zip(ends.tolist(), ends[1:].tolist())
-    ]
-    columns = [
-        doc_ids, pa.array(n_a), pa.array(n_b),
-        pa.array(sum_rows(n_groups[windows], ends)), pa.array(sum_rows(n_links[windows], ends)), pa.array(digests, pa.string()),
-        pa.ListArray.from_arrays(offsets, pa.array(pairs[new])), pa.ListArray.from_arrays(offsets, pa.array(times)),
-    ]
+    sums = [pa.array(sum_rows(sizes, ends)) for sizes in (n_groups, n_links)]
+    lists = [pa.ListArray.from_arrays(offsets, pa.array(values)) for values in (pairs[new], times)]
+    columns = [doc_ids, pa.array(n_a), pa.array(n_b), *sums, pa.array(digests, pa.string()), *lists]
     return pa.RecordBatch.from_arrays(columns, [field.split()[0] for field in ALIGNED.split(", ")])
 
 

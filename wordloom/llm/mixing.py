@@ -20,7 +20,7 @@ from wordloom.operators.joins import broadcast_if_small
 from wordloom.sources.tables import fresh_output_dir, read_table
 
 #: Ranges of keys per source; one of them is sorted.
-RANGES = 1 << 16
+RANGES = 1 << 12
 #: Least quality of a document, so that each one can be drawn.
 LEAST_QUALITY = 0.1
 
