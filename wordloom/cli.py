@@ -22,7 +22,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordloom.plans import corpus, documents, exports, facts, features, files, generate, runs, sinks
+from wordloom.plans import (
+    corpus,
+    documents,
+    exports,
+    facts,
+    features,
+    files,
+    generate,
+    neighbours,
+    releases,
+    runs,
+    sinks,
+)
 from wordloom.streaming import jobs as streaming_jobs
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -30,7 +42,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 def jobs() -> dict[str, Job]:
     """Every job by name."""
-    modules = (corpus, documents, exports, facts, features, files, generate, runs, sinks)
+    modules = (corpus, documents, exports, facts, features, files, generate, neighbours, releases, runs, sinks)
     found: dict[str, Job] = {}
     for module in (*modules, streaming_jobs):
         for name in (*getattr(module, "JOBS", ()), *getattr(module, "TEXT_JOBS", ())):

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wordloom.functions.tokenize import first_token, profile
 
 
-def _keep_nonempty(word: Column) -> Column:
+def keep_nonempty(word: Column) -> Column:
     """Generator that yields ``word`` unless it is empty.
 
     Written as a generator rather than a ``where`` so that Catalyst cannot
@@ -46,7 +46,7 @@ def word_count(
             F.count(F.lit(1)).alias("count")
         )
     raw = pieces.groupBy(*by, "piece").agg(F.count(F.lit(1)).alias("n"))
-    cleaned = raw.select(*by, _keep_nonempty(p.normalize("piece")).alias("word"), "n")
+    cleaned = raw.select(*by, keep_nonempty(p.normalize("piece")).alias("word"), "n")
     return cleaned.groupBy(*by, "word").agg(F.sum("n").alias("count"))
 
 
@@ -147,6 +147,50 @@ def stage_counts(
     return out
 
 
+def profile_report(
+    lines: DataFrame, column: str = "value", profile_names: Sequence[str] = ("unicode", "ascii")
+) -> DataFrame:
+    """Stage counts and most frequent word of each profile, from one scan of ``lines``.
+
+    ``profile, lines, raw_tokens, clean_tokens, distinct_words, top_word,
+    top_count``, one row per profile also without any line. The pieces of all
+    profiles are counted together and cleaned once per distinct piece; ties for
+    the top word go to the smallest.
+    """
+    profiles = [profile(name) for name in profile_names]
+    texts = lines.where(F.col(column).isNotNull())
+    split = [F.struct(F.lit(p.name).alias("profile"), p.pieces(column).alias("pieces")) for p in profiles]
+    by_profile = texts.select(F.explode(F.array(*split)).alias("s"))
+    pieces = by_profile.select("s.profile", F.posexplode_outer("s.pieces").alias("pos", "piece"))
+    counted = pieces.groupBy("profile", "piece").agg(
+        F.count("piece").alias("n"),
+        F.count_if(F.col("pos").isNull() | (F.col("pos") == 0)).alias("line_marks"),
+    )
+    word = F.lit(None).cast("string")
+    for p in profiles:
+        cleaned = p.normalize("piece")
+        kept = F.when(F.lit(p.keep_empty) | (cleaned != ""), cleaned)
+        word = F.when(F.col("profile") == p.name, kept).otherwise(word)
+    words = counted.select("profile", "n", "line_marks", word.alias("word")).groupBy("profile", "word").agg(
+        F.sum("n").alias("n"), F.sum("line_marks").alias("line_marks")
+    )
+    is_word = F.col("word").isNotNull()
+    found = words.groupBy("profile").agg(
+        F.sum("line_marks").alias("lines"),
+        F.sum("n").alias("raw_tokens"),
+        F.sum(F.when(is_word, F.col("n"))).alias("clean_tokens"),
+        F.count("word").alias("distinct_words"),
+        F.min(F.when(is_word, F.struct(F.negative("n").alias("n"), "word"))).alias("top"),
+    )
+    names = lines.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, profile_names))).alias("profile"))
+    sizes = [
+        F.coalesce(name, F.lit(0)).cast("bigint").alias(name)
+        for name in ("lines", "raw_tokens", "clean_tokens", "distinct_words")
+    ]
+    top = F.col("top.word").alias("top_word"), F.negative("top.n").alias("top_count")
+    return names.join(found, "profile", "left").select("profile", *sizes, *top)
+
+
 def corpus_summary(counts: DataFrame) -> DataFrame:
     """Vocabulary size and top word of a frequency table, in one row.
 
@@ -188,6 +232,8 @@ __all__ = [
     "corpus_summary",
     "diff_counts",
     "first_token_count",
+    "keep_nonempty",
+    "profile_report",
     "stage_counts",
     "token_table",
     "top_per_group",

@@ -15,7 +15,7 @@ Comparison rules for a baseline time ``b`` and a candidate time ``c``:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SIGNIFICANT_SPEEDUP = 1.5
@@ -91,6 +91,20 @@ def run_summary(log: DataFrame) -> DataFrame:
     )
 
 
+def daily_trend(log: DataFrame) -> DataFrame:
+    """Mean seconds per workload, variant and day, with the change from the last day that has timings.
+
+    Timings without seconds are left out. A positive ``change`` means slower.
+    """
+    days = clean_runs(log).where(F.col("seconds").isNotNull()).groupBy(
+        "workload", "variant", F.to_date("started_at").alias("day")
+    ).agg(F.count(F.lit(1)).alias("timed"), F.avg("seconds").alias("mean_seconds"))
+    in_order = Window.partitionBy("workload", "variant").orderBy("day")
+    return days.withColumn("previous_day", F.lag("day").over(in_order)).withColumn(
+        "change", F.col("mean_seconds") - F.lag("mean_seconds").over(in_order)
+    )
+
+
 def run_records(log: DataFrame) -> DataFrame:
     """The nested run record per run having rdd and dataframe timings.
 

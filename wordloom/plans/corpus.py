@@ -46,6 +46,11 @@ def summary_text_files(
     return fq.corpus_summary(word_count_text_files(spark, paths, profile_name))
 
 
+def report_text_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Stage counts and most frequent word of plain text files, unicode and ascii profile, in one scan."""
+    return fq.profile_report(read_lines(spark, paths))
+
+
 def word_count_unicode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequency table of the whole corpus, unicode profile."""
     return _counts(spark, tables_dir, "unicode")
@@ -192,7 +197,7 @@ def top_words_per_file(spark: SparkSession, tables_dir: str, k: int = 10) -> Dat
 
 
 # Jobs that take (spark, paths of text files).
-TEXT_JOBS = ("stage_counts_text_files", "summary_text_files", "word_count_text_files")
+TEXT_JOBS = ("report_text_files", "stage_counts_text_files", "summary_text_files", "word_count_text_files")
 
 # Jobs of this module that take (spark, tables_dir).
 JOBS = (

@@ -21,6 +21,11 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def run_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily mean duration per workload and variant, with the change from the day before."""
+    return runs.daily_trend(read_table(spark, tables_dir, "run_timings"))
+
+
 def run_record_json(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write one nested JSON document per run and read the documents back."""
     records = runs.run_records(read_table(spark, tables_dir, "run_timings"))
@@ -58,6 +63,15 @@ SELECT workload, variant, count(*) AS rows, count(seconds) AS timed,
        min(seconds) AS min_seconds, max(seconds) AS max_seconds
 FROM runs GROUP BY workload, variant"""
 
+RUN_TREND_SQL = """WITH days AS (
+  SELECT workload, lower(trim(variant)) AS variant, CAST(started_at AS DATE) AS day,
+         count(*) AS timed, avg(seconds) AS mean_seconds
+  FROM (SELECT DISTINCT timing_id, workload, variant, started_at, seconds FROM run_timings)
+  WHERE seconds IS NOT NULL GROUP BY 1, 2, 3
+)
+SELECT *, lag(day) OVER w AS previous_day, mean_seconds - lag(mean_seconds) OVER w AS change
+FROM days WINDOW w AS (PARTITION BY workload, variant ORDER BY day)"""
+
 RUN_RECORD_JSON_SQL = f"""WITH {_RUNS},
 m AS (
   SELECT run_id, min(workload) AS workload,
@@ -82,4 +96,5 @@ JOBS = (
     "run_comparison",
     "run_record_json",
     "run_summary",
+    "run_trend",
 )

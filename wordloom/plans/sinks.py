@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wordloom.operators import frequency as fq
 from wordloom.plans import corpus_sql
-from wordloom.plans.corpus import corpus, corpus_summary
+from wordloom.plans.corpus import corpus, corpus_summary, word_count_text_files
 from wordloom.sources import files
 from wordloom.sources.tables import fresh_output_dir, read_table
 
@@ -36,6 +36,14 @@ def export_report(counts: DataFrame, k: int = 10) -> DataFrame:
     ).select(size.alias("distinct_words"), "top_words")
 
 
+def export_counts(counts: DataFrame, out: str) -> DataFrame:
+    """Write a frequency table as ordered CSV below ``out/counts`` and its report below ``out/report``."""
+    files.write_csv(fq.by_frequency(counts), f"{out}/counts")
+    written = files.read_csv(counts.sparkSession, f"{out}/counts", FREQUENCY_SCHEMA)
+    export_report(written).write.mode("overwrite").json(f"{out}/report")
+    return fq.by_frequency(written)
+
+
 def ascii_word_count_export(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -44,12 +52,20 @@ def ascii_word_count_export(
     Returns the table as read back from the CSV with the declared schema, in
     order (count descending, word ascending).
     """
-    out = _out(spark, "ascii_word_count_export", out_dir)
     counts = fq.word_count(corpus(spark, tables_dir), profile_name="ascii")
-    files.write_csv(fq.by_frequency(counts), f"{out}/counts")
-    written = files.read_csv(spark, f"{out}/counts", FREQUENCY_SCHEMA)
-    export_report(written).write.mode("overwrite").json(f"{out}/report")
-    return fq.by_frequency(written)
+    return export_counts(counts, _out(spark, "ascii_word_count_export", out_dir))
+
+
+def export_word_count_text_files(
+    spark: SparkSession, paths: str | list[str], out_dir: str | None = None, profile_name: str = "unicode"
+) -> DataFrame:
+    """Count the words of plain text files and export them: ordered CSV and a report.
+
+    Takes a path, folder or glob, or a list of them, the output folder and the
+    tokenizer profile. Returns the table as read back, most frequent word first.
+    """
+    counts = word_count_text_files(spark, paths, profile_name)
+    return export_counts(counts, _out(spark, "word_count_text_files", out_dir))
 
 
 def unicode_word_count_listing(
@@ -158,6 +174,9 @@ SELECT file_id, row_number() OVER (PARTITION BY file_id ORDER BY line_no) AS seq
 FROM cur WHERE value IS NOT NULL"""
 
 
+# Jobs that take (spark, paths of text files).
+TEXT_JOBS = ("export_word_count_text_files",)
+
 # Jobs of this module that take (spark, tables_dir).
 JOBS = (
     "ascii_word_count_export",
