@@ -1,39 +1,23 @@
-"""Stored tables: snapshots and update logs with compaction."""
+"""Stored tables: results of batches and whole versions."""
 
 from __future__ import annotations
 
-from wordloom.sources.stored import Snapshots, UpdateLog
+from wordloom.sources.batches import newest_rows, read_batches, start_batches, write_batch
+from wordloom.sources.stored import Snapshots
 from wordloom.sources.tables import fresh_output_dir
 
 SCHEMA = "k bigint, v string"
 
 
-def test_update_log_newest_row_wins_across_compactions(spark):
-    log = UpdateLog(spark, fresh_output_dir(spark, "test_log"), ["k"], compact_every=2)
-    # Changes made up for the test: key 1 changes in batches 0, 2 and 5.
-    batches = [
-        [(1, "a"), (2, "b")],
-        [(3, "c")],
-        [(1, "a2")],
-        [(2, "b3"), (4, "d")],
-        [(5, "e")],
-        [(1, "a5")],
-    ]
-    for batch_id, rows in enumerate(batches):
-        log.append(spark.createDataFrame(rows, SCHEMA), batch_id)
-    current = {r.k: r.v for r in log.current().collect()}
-    assert current == {1: "a5", 2: "b3", 3: "c", 4: "d", 5: "e"}
-    assert log.compacted.latest_version() == 4
-    upto = {r.k: r.v for r in log.current(upto=2).collect()}
-    assert upto == {1: "a2", 2: "b", 3: "c"}
-
-
-def test_replayed_batch_overwrites_its_own_rows(spark):
-    log = UpdateLog(spark, fresh_output_dir(spark, "test_log_replay"), ["k"], compact_every=0)
-    log.append(spark.createDataFrame([(1, "x")], SCHEMA), 0)
-    log.append(spark.createDataFrame([(1, "y")], SCHEMA), 1)
-    log.append(spark.createDataFrame([(1, "y")], SCHEMA), 1)
-    assert [tuple(r) for r in log.current().collect()] == [(1, "y")]
+def test_newest_row_wins_and_repeated_batches_overwrite(spark):
+    folder = fresh_output_dir(spark, "test_batches")
+    start_batches(spark, folder, SCHEMA)
+    assert newest_rows(read_batches(spark, folder, SCHEMA), ["k"]).collect() == []
+    # Changes made up for the test: key 1 changes in batches 0, 2 and 10, and batch 2 is repeated.
+    for batch_id, rows in ((0, [(1, "a"), (2, "b")]), (2, [(1, "x"), (5, "x")]), (2, [(1, "a2")]), (10, [(1, None)])):
+        write_batch(spark.createDataFrame(rows, SCHEMA), folder, batch_id)
+    found = newest_rows(read_batches(spark, folder, SCHEMA), ["k"])
+    assert {tuple(r) for r in found.collect()} == {(1, None), (2, "b")}
 
 
 def test_snapshots_take_highest_version(spark):

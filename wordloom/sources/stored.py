@@ -1,21 +1,12 @@
-"""Tables kept current across batches and restarts, as plain Parquet folders.
+"""Small tables that are replaced as a whole, as numbered Parquet folders.
 
-Two layouts, both safe to replay (a batch written again overwrites exactly
-what it wrote before, so a restarted stream neither loses nor doubles rows):
-
-* :class:`Snapshots` - a full copy of a small table per batch
-  (``snapshot_version=<n>``);
-  readers take the highest committed version. For vocabulary-sized tables.
-* :class:`UpdateLog` - each batch appends only the rows it changed
-  (``changes/log_batch=<id>``); readers keep the newest row per key. Writes cost the
-  batch, not the table, so it suits line-keyed tables of corpus size.
+Readers take the highest finished version, so an interrupted write leaves the
+version before it in place.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +15,8 @@ from pyspark.sql import functions as F
 _VERSION = re.compile(r"/snapshot_version=(\d+)/")
 
 
-# Partition columns of the stored layouts; stored tables must not use these names.
+# Partition column of the stored layout; stored tables must not use this name.
 VERSION_COLUMN = "snapshot_version"
-BATCH_COLUMN = "log_batch"
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -78,60 +68,3 @@ class Snapshots:
 
     def write(self, df: DataFrame, version: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.root}/{VERSION_COLUMN}={version}")
-
-
-class UpdateLog:
-    """Per-batch changed rows below ``root``; the newest row per key wins.
-
-    Changes live in ``root/changes/log_batch=<id>``. Every ``compact_every``
-    batches the current table is written once as a snapshot in ``root/compacted``;
-    readers then take that copy plus the changes of later batches only, so
-    reading never has to merge the whole history.
-    """
-
-    def __init__(
-        self, spark: SparkSession, root: str, keys: Sequence[str], compact_every: int = 20
-    ):
-        self.spark = spark
-        self.root = root
-        self.keys = list(keys)
-        self.compact_every = compact_every
-        self.compacted = Snapshots(spark, f"{root}/compacted")
-
-    def append(self, changed: DataFrame, batch_id: int) -> None:
-        """Record one batch's changed rows; compact when the batch is due."""
-        changed.write.mode("overwrite").parquet(f"{self.root}/changes/{BATCH_COLUMN}={batch_id}")
-        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
-            # Built from earlier snapshots only: a replayed batch rewrites its own.
-            current = self._newest(upto=batch_id, base_below=batch_id - 1)
-            if current is not None:
-                self.compacted.write(current, batch_id)
-
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows one batch appended."""
-        return self.spark.read.parquet(f"{self.root}/changes/{BATCH_COLUMN}={batch_id}")
-
-    def current(self, upto: int | None = None) -> DataFrame | None:
-        """Newest row per key (None before the first batch).
-
-        With ``upto``, only batches up to that id count.
-        """
-        return self._newest(upto=upto, base_below=upto)
-
-    def _newest(self, upto: int | None, base_below: int | None) -> DataFrame | None:
-        changes = _read_or_none(self.spark, f"{self.root}/changes")
-        if changes is None:
-            return None
-        base = self.compacted.latest_version(below=base_below)
-        batch = F.col(BATCH_COLUMN)
-        recent = changes.where(batch > base) if base else changes
-        if upto is not None:
-            recent = recent.where(batch <= upto)
-        values = [c for c in changes.columns if c not in self.keys and c != BATCH_COLUMN]
-        if base:
-            older = self.compacted.read(base).withColumn(BATCH_COLUMN, F.lit(base).cast("int"))
-            recent = older.select(*changes.columns).unionByName(recent)
-        newest = recent.groupBy(*self.keys).agg(
-            F.max(F.struct(BATCH_COLUMN, *values)).alias("_newest")
-        )
-        return newest.select(*self.keys, *[F.col(f"_newest.{c}").alias(c) for c in values])
