@@ -238,18 +238,15 @@ def test_ingest_quarantine_keeps_raw_lines(spark, odd):
     }
 
 
-def test_text_export_writes_one_file_per_key_unless_large(spark, odd):
+def test_text_export_cuts_every_file_at_the_same_lines(spark, odd):
     out = local_output_dir(spark, "test_export_parts")
     lines = corpus.corpus(spark, odd).where(F.col("value").isNotNull())
-    sizes = lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("n"))
-    files.write_text_per_key(lines, out, "file_id", "line_no", "value", sizes=sizes, rows_per_file=500)
-    big = {r.file_id for r in sizes.where(F.col("n") > 500).collect()}
-    assert big
+    files.write_text_per_key(lines, out, "file_id", "line_no", "value", step=500)
+    last = {r.file_id: r.last for r in lines.groupBy("file_id").agg(F.max("line_no").alias("last")).collect()}
+    assert max(last.values()) > 500
     for folder in glob.glob(os.path.join(out, "file_id=*")):
         parts = glob.glob(os.path.join(folder, "part-*"))
-        file_id = int(folder.rsplit("=", 1)[1])
-        if file_id not in big:
-            assert len(parts) == 1, (file_id, parts)
+        assert 1 <= len(parts) <= (last[int(folder.rsplit("=", 1)[1])] - 1) // 500 + 1
     back = files.scan_numbered_lines(spark, out, "file_id")
     got = {}
     for r in back.orderBy("file_id", "seq").collect():

@@ -15,7 +15,7 @@ from wordloom.operators import frequency as fq
 from wordloom.plans import corpus_sql
 from wordloom.plans.corpus import corpus, corpus_summary, word_count_text_files
 from wordloom.sources import files
-from wordloom.sources.tables import fresh_output_dir, read_table
+from wordloom.sources.tables import fresh_output_dir
 
 FREQUENCY_SCHEMA = "word string, count bigint"
 SUMMARY_JSON_SCHEMA = (
@@ -138,16 +138,13 @@ def json_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 def export_corpus_text(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Each file's current lines written as one text file in line order, scanned back.
+    """Each file's current lines written as text in line order, scanned back.
 
-    Delivered rows per file (a cheap count of keys, no text) decide which
-    files are large enough to be written in several consecutive parts.
+    Every file is cut at each millionth line number, so no task writes more.
     """
     out = _out(spark, "export_corpus_text", out_dir)
     lines = corpus(spark, tables_dir).where(F.col("value").isNotNull())
-    deliveries = read_table(spark, tables_dir, "corpus_lines")
-    sizes = deliveries.groupBy("file_id").agg(F.count(F.lit(1)).alias("n"))
-    files.write_text_per_key(lines, out, "file_id", "line_no", "value", sizes=sizes)
+    files.write_text_per_key(lines, out, "file_id", "line_no", "value")
     return files.scan_numbered_lines(spark, out, "file_id", line_end="\n")
 
 

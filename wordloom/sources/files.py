@@ -24,8 +24,8 @@ LISTING_RULE = "=" * 40
 
 # Most input splits a numbered scan broadcasts when numbering lines.
 MAX_SPLITS_BROADCAST = 1_000_000
-# Lines per file above which a per-key text file is written in several parts.
-ROWS_PER_FILE = 1_000_000
+# Line numbers between the places at which per-key text is cut into files.
+LINES_PER_FILE = 1_000_000
 
 
 def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -156,34 +156,16 @@ def write_listing(rows: DataFrame, path: str, single_file: bool = False) -> None
 
 
 def write_text_per_key(
-    lines: DataFrame,
-    path: str,
-    key: str,
-    order: str,
-    value: str,
-    sizes: DataFrame | None = None,
-    rows_per_file: int = ROWS_PER_FILE,
+    lines: DataFrame, path: str, key: str, order: str, value: str, step: int = LINES_PER_FILE
 ) -> None:
-    """One text file per ``key`` holding its ``value`` lines in ``order``.
-
-    ``sizes`` (``key, n``: an estimate of each key's rows) marks the keys with
-    more than ``rows_per_file`` rows. Every other key is one range value and
-    so lands whole in one task and one file. A larger key is cut into slices
-    of consecutive ``order`` values (``order`` is a line number, so a slice is
-    a run of about ``rows_per_file`` lines), each written by its own task:
-    its folder holds several part files whose name order is the line order.
-    No key ever has to pass through a single task.
+    """The ``value`` lines of each ``key`` in ``order``, as text in a folder of its own.
+
+    ``order`` is a line number. Every key is cut at the same line numbers, each
+    ``step`` lines apart, and the lines between two cuts lie whole in one file.
+    So a text of up to ``step`` lines is one file, and a longer one is written
+    by several tasks as part files whose name order is the line order.
     """
-    slice_col = F.lit(0).cast("bigint")
-    if sizes is not None:
-        big = sizes.where(F.col("n") > rows_per_file).select(
-            F.col(key).alias("_big_key"), F.lit(True).alias("_big")
-        )
-        lines = lines.join(broadcast_if_small(big), F.col(key) == F.col("_big_key"), "left")
-        slice_col = F.when(
-            F.col("_big"), F.floor(F.col(order) / F.lit(rows_per_file))
-        ).otherwise(0).cast("bigint")
-    sliced = lines.withColumn("_slice", slice_col)
+    sliced = lines.withColumn("_slice", F.floor((F.col(order) - 1) / F.lit(step)))
     ordered = sliced.repartitionByRange(key, "_slice").sortWithinPartitions(key, order)
     ordered.select(key, F.col(value).alias("value")).write.mode("overwrite").partitionBy(key).text(path)
 
