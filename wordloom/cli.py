@@ -34,6 +34,7 @@ from wordloom.plans import (
     releases,
     runs,
     sinks,
+    vocabulary,
 )
 from wordloom.streaming import jobs as streaming_jobs
 
@@ -42,7 +43,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 def jobs() -> dict[str, Job]:
     """Every job by name."""
-    modules = (corpus, documents, exports, facts, features, files, generate, neighbours, releases, runs, sinks)
+    modules = (corpus, documents, exports, facts, features, files, generate, neighbours, releases, runs, sinks, vocabulary)
     found: dict[str, Job] = {}
     for module in (*modules, streaming_jobs):
         for name in (*getattr(module, "JOBS", ()), *getattr(module, "TEXT_JOBS", ())):
