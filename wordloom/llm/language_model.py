@@ -22,8 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.llm.ragged import mix, text_slices, words_of
-from wordloom.llm.web_archive import mounted_path
-from wordloom.sources.tables import fresh_output_dir, read_table
+from wordloom.sources.tables import fresh_output_dir, mounted_path, read_table
 
 #: Stand-ins for the end of a text (a token) and its start (only a context).
 END, START = np.uint64(1), np.uint64(2)

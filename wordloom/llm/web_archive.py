@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.sources.tables import fresh_output_dir, read_table
+from wordloom.sources.tables import fresh_output_dir, mounted_path, read_table
 
 #: Payloads below this many bytes are always stored in full.
 REVISIT_BYTES = 100
@@ -36,14 +36,6 @@ RECORDS = (
 )
 
 
-def mounted_path(folder: str) -> str:
-    """A shared folder as the path under which workers open its files."""
-    path = folder.removeprefix("file://") if folder.startswith("file://") else folder.removeprefix("file:")
-    if "://" in path:
-        raise ValueError(f"{folder} is not a mounted folder; name one that all workers can open")
-    return path
-
-
 def warc_record(page: dict) -> bytes:
     """One record as its own gzip member. ``page`` has the columns that ``write_archives`` adds."""
     payload = page["payload"] if page["refers_to"] is None else b""
