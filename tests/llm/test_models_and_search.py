@@ -51,6 +51,14 @@ def test_vector_search_equals_brute_force(spark):
     assert {tuple(r) for r in found} == want and len(found) == len(want)
 
 
+def test_vectors_are_not_broadcast(spark):
+    rows = [(i, [float(i % 7), 1.0]) for i in range(100)]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    found = vector_search.nearest_vectors(table, F.col("vec_id") % 10 == 0, k=5)
+    assert len(found.collect()) == 50
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_archives_store_repeated_pages_once(spark, folder):
     page = "<p>repeated page é</p>" * 10
     rows = [(3, "http://a/3", page), (1, "http://a/1", page), (2, None, "small"), (5, "http://a/5", "small")]

@@ -92,7 +92,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     blocks = packed.select("block", "size", F.col("ids").alias("other_ids"), F.col("vectors").alias("others"))
     last_block = max(1, -(-usable.count() // BLOCK_VECTORS)) - 1
     everywhere = F.explode(F.sequence(F.lit(0), F.lit(last_block))).alias("block")
-    met = queries.select(everywhere, "size", "ids", "vectors").join(blocks, ["block", "size"])
+    # Sizes are estimated before queries are repeated, so a broadcast could fill the driver.
+    met = queries.select(everywhere, "size", "ids", "vectors").join(blocks.hint("merge"), ["block", "size"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
