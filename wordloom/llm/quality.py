@@ -32,6 +32,8 @@ CLASSES = (
     r"[!-/:-@\[-`{-~]",
     r"\p{L}",
 )
+#: Bytes of text measured in one step. The arrays of its words take many times as much memory.
+SLICE_BYTES = 4 << 20
 #: Most common words of a language that make its word histogram.
 COMMON_WORDS = 40
 #: What each document adds to its language's histograms, whatever its length.
@@ -136,7 +138,7 @@ def language_references(docs: DataFrame) -> dict[str, Reference]:
     """Histograms of every frequent language, averaged over all its documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, SLICE_BYTES):
             measured = Measured.of(batch.column("text"))
             langs = batch.column("lang").dictionary_encode()
             lang_of = langs.indices.to_numpy(zero_copy_only=False)
@@ -185,7 +187,7 @@ def measure(docs: DataFrame, references: dict[str, Reference]) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, SLICE_BYTES):
             texts = batch.column("text")
             measured = Measured.of(texts)
             chars = pc.utf8_length(measured.words).to_numpy(zero_copy_only=False).astype(np.int64)
