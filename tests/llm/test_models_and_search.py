@@ -6,14 +6,13 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from wordloom.llm import language_model, vector_search, web_archive
 
 
 def test_probabilities_after_a_word_sum_to_one(spark, documents, folder):
-    import pyarrow as pa
-
     rng = random.Random(3)
     texts = [" ".join(rng.choices("abcdefgh", range(1, 9), k=12)) for _ in range(60)]
     model = language_model.train(documents(list(enumerate(texts))), folder)
@@ -92,3 +91,11 @@ def test_size_and_digest_are_those_of_the_payload_read():
     page = {"page_id": 1, "url": "u", "refers_to": None, "payload": b"text", "digest": "wrong"}
     found = web_archive.parse_record(web_archive.warc_record(page))
     assert (found["payload_bytes"], found["payload_digest"]) == (4, hashlib.sha256(b"text").hexdigest())
+
+
+def test_packed_numbers_come_back_and_compress():
+    counts = np.random.default_rng(5).integers(1, 200, (6, 5000))
+    data = language_model.packed(counts)
+    assert (language_model.unpacked(data, np.int64).reshape(6, -1) == counts).all()
+    assert 2 * len(pa.compress(data, "lz4", asbytes=True)) < len(pa.compress(counts.tobytes(), "lz4", asbytes=True))
+    assert len(language_model.unpacked(language_model.packed(counts[:, :0]), np.int64)) == 0

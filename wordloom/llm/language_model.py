@@ -61,6 +61,17 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int32)
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """Bytes of ``numbers``, all lowest ones first: numbers that are small or in order so compress well."""
+    return np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    """The numbers of :func:`packed` in one row."""
+    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
 def sum_pairs(contexts: np.ndarray, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
     """Keys, contexts, words and summed counts of the distinct pairs, by key."""
     keys = pair_keys(contexts, words)
@@ -159,7 +170,7 @@ def train(docs: DataFrame, folder: str) -> PairModel:
                 order = np.argsort(contexts[own])
                 context, runs = np.unique(contexts[own], return_counts=True)
                 parts = (context, runs.astype(np.uint32), words[own][order], counts[own][order].astype(np.uint32))
-                columns = [pa.array([shard], pa.int32()), *(pa.array([p.tobytes()]) for p in parts)]
+                columns = [pa.array([shard], pa.int32()), *(pa.array([packed(p)]) for p in parts)]
                 yield pa.RecordBatch.from_arrays(columns, [f.split()[0] for f in PAIRS.split(", ")])
 
         for batch in text_slices(batches):
@@ -171,7 +182,7 @@ def train(docs: DataFrame, folder: str) -> PairModel:
             yield from flush()
 
     def merge(key: tuple, rows: pa.Table) -> pa.Table:
-        column = lambda name, kind: np.frombuffer(b"".join(rows.column(name).to_pylist()), kind)
+        column = lambda name, kind: np.concatenate([unpacked(d, kind) for d in rows.column(name).to_pylist()])
         contexts = np.repeat(column("contexts", np.uint64), column("runs", np.uint32))
         keys, contexts, words, counts = sum_pairs(
             contexts, column("words", np.uint64), column("counts", np.uint32).astype(np.int64)
@@ -186,20 +197,20 @@ def train(docs: DataFrame, folder: str) -> PairModel:
         stats = np.stack(stats)
         ends = np.searchsorted(shard_of(distinct, shards), np.arange(shards + 1))
         found = [
-            (shard, distinct[a:b].tobytes(), stats[:, a:b].tobytes())
+            (shard, packed(distinct[a:b]), packed(stats[:, a:b]))
             for shard, (a, b) in enumerate(zip(ends, ends[1:]))
             if a < b
         ]
         of_counts = np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
-        found.append((-1, b"", of_counts.astype(np.int64).tobytes()))
+        found.append((-1, b"", packed(of_counts.astype(np.int64))))
         types = [pa.int32(), pa.binary(), pa.binary()]
         return pa.table([pa.array(c, t) for c, t in zip(zip(*found), types)], ["shard", "words", "stats"])
 
     def store(key: tuple, rows: pa.Table) -> pa.Table:
-        stats = [np.frombuffer(s, np.int64) for s in rows.column("stats").to_pylist()]
+        stats = [unpacked(s, np.int64) for s in rows.column("stats").to_pylist()]
         if key[0].as_py() < 0:
             return pa.table({"pairs": pa.array([True]), "sums": pa.array([np.sum(stats, axis=0).tolist()])})
-        words = np.frombuffer(b"".join(rows.column("words").to_pylist()), np.uint64)
+        words = np.concatenate([unpacked(w, np.uint64) for w in rows.column("words").to_pylist()])
         stats = np.concatenate([s.reshape(WORD_STATS, -1) for s in stats], axis=1)
         order = np.argsort(words)
         words = words[order]
