@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import math
 import os
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from wordloom.llm import packing, pieces, token_files
 from wordloom.llm.encoder import TextEncoder, tokenizer_path
+from wordloom.llm.ragged import text_slices
 
 
 def library_ids(name, text):
@@ -21,8 +24,6 @@ def library_ids(name, text):
 
 
 def test_encoder_equals_the_library_on_odd_texts(odd_rows):
-    import pyarrow as pa
-
     texts = [text or "" for _, text in odd_rows] + ["don't  stop.\n\nNow\t x|y, Áb 12.5%"]
     for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
         ids, lengths = TextEncoder(tokenizer_path(name)).encode(pa.array(texts))
@@ -72,6 +73,18 @@ def test_packing_keeps_every_token_and_pads_little(documents, odd_rows):
     assert zlib.crc32(b"".join(ids for _, ids in pieces_of_5)) == zlib.crc32(want)
 
 
+def test_packing_encodes_long_batches_in_little_memory():
+    encoder = TextEncoder(tokenizer_path("byte_bpe_50k.json"))
+    texts = pa.array(["some words of a text that is long " * 100] * 6000)
+    batch = pa.RecordBatch.from_arrays([texts], ["text"])
+    tracemalloc.start()
+    for part in text_slices(iter([batch]), packing.STEP_BYTES):
+        encoder.encode(part.column("text"))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert texts.nbytes > 16 << 20 and peak < 60 << 20
+
+
 def brute_force_score(vocabulary, word):
     best = [0.0] + [-math.inf] * len(word)
     for end in range(1, len(word) + 1):

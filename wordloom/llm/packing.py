@@ -23,6 +23,8 @@ from wordloom.sources.tables import read_table
 
 #: Tokens of a training window.
 WINDOW = 1024
+#: Bytes of text encoded in one step: a step takes about 25 times its text in memory.
+STEP_BYTES = 4 << 20
 PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 )
@@ -103,7 +105,7 @@ def pack_documents(
             rows.clear()
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, STEP_BYTES):
             ids, lengths = encoder.encode(batch.column("text"))
             ids = np.insert(ids, np.cumsum(lengths), np.uint32(end_id)).astype("<u4")
             ends = np.cumsum(lengths + 1).tolist()
