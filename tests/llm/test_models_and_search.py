@@ -50,6 +50,29 @@ def test_vector_search_equals_brute_force(spark):
     assert {tuple(r) for r in found} == want and len(found) == len(want)
 
 
+def test_few_pairs_of_vectors_are_completed():
+    """All queries of a block are bounded at once, and the pairs left hold the best ones."""
+    rng = np.random.default_rng(6)
+    vectors = np.floor(rng.normal(0, 32, (4096, 64)))
+    queries, own = vectors[:200], np.eye(200, 4096, dtype=bool)
+    query, found, scores = vector_search.best_of_block(queries, vectors, own, 5)
+    assert len(query) < 0.02 * own.size
+    exact = np.where(own, -np.inf, queries @ vectors.T)
+    assert (scores == exact[query, found]).all()
+    left = np.zeros_like(own)
+    left[query, found] = True
+    assert left[exact >= np.sort(exact, axis=1)[:, -5:-4]].all()
+
+
+def test_equal_vectors_of_a_full_block_are_ranked_by_id(spark):
+    """Bounds cannot tell them apart, so all lists are read to their end."""
+    rows = [(i, [1.0, -2.0, 3.0]) for i in range(2000)]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    found = vector_search.nearest_vectors(table, F.col("vec_id") % 1000 == 0, k=3).collect()
+    want = {(0, 1, 1, 14), (0, 2, 2, 14), (0, 3, 3, 14), (1000, 1, 0, 14), (1000, 2, 1, 14), (1000, 3, 2, 14)}
+    assert {tuple(r) for r in found} == want
+
+
 def test_vectors_are_not_broadcast(spark):
     rows = [(i, [float(i % 7), 1.0]) for i in range(100)]
     table = spark.createDataFrame(rows, "vec_id long, vector array<double>")

@@ -1,11 +1,11 @@
 """Exact nearest vectors by inner product, read from sorted lists.
 
-No-random-access aggregation: each component of a block of vectors is a list
-sorted by value. For a query the lists are read in step from their best end.
-What was read bounds every vector's score from below and above; reading stops
-when all but a few vectors cannot reach the best ones, whose scores are then
-completed. Queries meet vectors block by block, so memory is bounded and no
-pair of vectors is ever a row.
+Each component of a block of vectors is a list sorted by value, and a query reads
+the lists from their best end. What was read bounds every vector's score from
+above, as no unread value is better than the last one read. Reading stops when
+few vectors can still reach the best ones, whose scores are then completed. The
+bounds of all queries of a block are one matrix product. Queries meet vectors
+block by block, so memory is bounded and no pair of vectors is ever a row.
 """
 
 from __future__ import annotations
@@ -26,37 +26,33 @@ BEST = "query_id long, vec_id long, score long"
 
 
 def best_of_block(
-    query: np.ndarray, lists: np.ndarray, order: np.ndarray, vectors: np.ndarray, own: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Places and scores of all vectors that can be among the ``k`` best of a block.
+    queries: np.ndarray, vectors: np.ndarray, own: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query, vector and score of all pairs that can be among the ``k`` best of a query in a block.
 
-    ``lists`` holds each component's values in ascending order and ``order``
-    the vectors they belong to; ``own`` marks vectors that take no part.
+    Queries and vectors are given by their places; ``own`` marks pairs that take no part.
     """
-    size, n = lists.shape
-    ends = np.where(query > 0, lists[:, 0], lists[:, -1]) * query
-    low = np.full(n, ends.sum())
-    high = np.zeros(n)
-    missing = np.zeros(n)
-    seen = np.zeros((size, n), np.float64)
-    depth, step = 0, max(k, n // 16)
+    n, k = len(vectors), min(k, len(vectors))
+    lists = np.sort(vectors, axis=0)
+    positive, negative = np.maximum(queries, 0), np.minimum(queries, 0)
+    unread = n // 4
     while True:
-        stop = min(n, depth + step)
-        for i in range(size):
-            read = slice(n - stop, n - depth) if query[i] > 0 else slice(depth, stop)
-            found, score = order[i, read], lists[i, read] * query[i]
-            low[found] += score - ends[i]
-            high[found] += score
-            seen[i, found] = 1
-        depth = stop
-        at = np.where(query > 0, lists[:, n - depth], lists[:, depth - 1]) * query
-        missing = at.sum() - at @ seen
-        least = low[~own]
-        bound = np.partition(least, len(least) - k)[-k] if len(least) > k else -np.inf
-        left = np.flatnonzero((high + missing >= bound) & ~own)
-        if len(left) <= 8 * k or depth == n:
-            return left, vectors[left] @ query
-        step = depth
+        high = positive @ np.maximum(vectors, lists[unread]).T
+        high += negative @ np.minimum(vectors, lists[n - 1 - unread]).T
+        high[own] = -np.inf
+        if not unread:  # the bounds are the scores
+            least = np.partition(high, n - k, axis=1)[:, n - k]
+        else:
+            first = np.argpartition(high, n - k, axis=1)[:, n - k :]
+            scores = np.einsum("qd,qkd->qk", queries, vectors[first])
+            scores[np.take_along_axis(own, first, axis=1)] = -np.inf
+            least = scores.min(axis=1)
+        query, found = np.nonzero((high >= least[:, None]) & ~own)
+        if not unread:
+            return query, found, high[query, found]
+        if len(query) <= 8 * k * len(queries):
+            return query, found, np.einsum("pd,pd->p", queries[query], vectors[found])
+        unread //= 4
 
 
 def pack_vectors(vectors: DataFrame, per_block: int) -> DataFrame:
@@ -100,15 +96,13 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
             for row in batch.to_pylist():
                 others = np.frombuffer(row["others"]).reshape(-1, row["size"])
                 other_ids = np.frombuffer(row["other_ids"], np.int64)
-                order = np.argsort(others.T, axis=1)
-                lists = np.take_along_axis(others.T, order, axis=1)
+                queries = np.frombuffer(row["vectors"]).reshape(-1, row["size"])
                 ids = np.frombuffer(row["ids"], np.int64)
-                found = []
-                for query_id, query in zip(ids, np.frombuffer(row["vectors"]).reshape(-1, row["size"])):
-                    left, scores = best_of_block(query, lists, order, others, other_ids == query_id, k)
-                    best = np.lexsort((other_ids[left], -scores))[:k]
-                    found.append((np.full(len(best), query_id), other_ids[left[best]], scores[best]))
-                query_ids, vec_ids, scores = map(np.concatenate, zip(*found))
+                query, found, scores = best_of_block(queries, others, ids[:, None] == other_ids, k)
+                order = np.lexsort((other_ids[found], -scores, query))
+                query = query[order]
+                best = np.arange(len(query)) - np.searchsorted(query, query) < k
+                query_ids, vec_ids, scores = ids[query[best]], other_ids[found[order[best]]], scores[order[best]]
                 columns = [pa.array(query_ids), pa.array(vec_ids), pa.array(scores.astype(np.int64))]
                 yield pa.RecordBatch.from_arrays(columns, ["query_id", "vec_id", "score"])
 
